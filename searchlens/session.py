@@ -21,6 +21,9 @@ SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Floor for AQE's partition coalescing: small shuffles (e.g. a day-partitioned
+    # write of a light day) still get parallel writers; large ones are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.ui.enabled": "false",
 }
 

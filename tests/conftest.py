@@ -24,7 +24,10 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("searchlens-tests", master="local[8]",
-                            extra={"spark.sql.shuffle.partitions": "8"})
+                            extra={"spark.sql.shuffle.partitions": "8",
+                                   "spark.ui.showConsoleProgress": "false",
+                                   # Few cores: list partition folders with few tasks.
+                                   "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"})
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="searchlens-tests-")
         session.conf.set("spark.checkpoint.dir", folder)
