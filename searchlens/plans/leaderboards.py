@@ -112,9 +112,14 @@ def top_topics_rising(staged_topics: DataFrame, markets: DataFrame) -> DataFrame
 def build_boards(trend_regions: DataFrame, related_queries: DataFrame,
                  related_topics: DataFrame, markets: DataFrame) -> dict[str, DataFrame]:
     """All six leaderboards from landed rows, keyed by name."""
-    trends = stage_region_interest(trend_regions)
-    queries = stage_related_queries(related_queries)
-    topics = stage_related_topics(related_topics)
+    return boards_from_staged(stage_region_interest(trend_regions),
+                              stage_related_queries(related_queries),
+                              stage_related_topics(related_topics), markets)
+
+
+def boards_from_staged(trends: DataFrame, queries: DataFrame, topics: DataFrame,
+                       markets: DataFrame) -> dict[str, DataFrame]:
+    """All six leaderboards from the three staged tables, keyed by name."""
     return {
         "top_trends": top_trends(trends),
         "top_trends_hl": top_trends_hl(trends, markets),
