@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import month_start, parse_day
 from searchlens.functions.text import normalize_text, trim_lower
+from searchlens.operators.generate import date_spine
 from searchlens.operators.ranking import current_landings
 from searchlens.plans.leaderboards import home_country_rows
 from searchlens.plans.staging import (
@@ -270,6 +271,38 @@ def landing_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def daily_landing_counts(spark: SparkSession, landed: dict[str, DataFrame]) -> DataFrame:
+    """Files landed per kind and fetched day over the whole landed span; empty days give 0.
+
+    The calendar is a date spine from the first to the last landed day; each
+    kind's counts are one aggregate, joined to the spine on (kind, day).
+    """
+    parts = [df.select(F.lit(kind).alias("kind"), parse_day("date").alias("day"), "source_file")
+             for kind, df in landed.items()]
+    files = parts[0]
+    for part in parts[1:]:
+        files = files.unionByName(part)
+    files = files.filter(F.col("day").isNotNull())
+    counts = files.groupBy("kind", "day").agg(F.count_distinct("source_file").alias("files"))
+    first, last = counts.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return counts.select("kind", "day", F.col("files").cast("long"))
+    spine = date_spine(spark, "day", first, last + dt.timedelta(days=1))
+    grid = spine.select(F.explode(F.array(*[F.lit(k) for k in landed])).alias("kind"),
+                        F.col("date_day").alias("day"))
+    return (grid.join(counts, ["kind", "day"], "left")
+            .select("kind", "day", F.coalesce("files", F.lit(0)).cast("long").alias("files")))
+
+
+def daily_landing_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files per kind and day across the span, zeros included, to spot gaps."""
+    return daily_landing_counts(spark, {
+        "trends": read_table(spark, tables_dir, "trend_regions"),
+        "related_queries": read_table(spark, tables_dir, "related_queries"),
+        "related_topics": read_table(spark, tables_dir, "related_topics"),
+    })
+
+
 # --- the fetcher -------------------------------------------------------------------------
 
 def fetch_reliability_monthly(fetch_runs: DataFrame) -> DataFrame:
@@ -474,3 +507,20 @@ SELECT e.term_id, e.geo, e.day, r.covered IS NOT NULL AS attempted
 FROM e LEFT JOIN r ON r.term_id = e.term_id AND r.day = e.day
 WHERE r.covered IS NULL OR NOT r.covered
 """
+
+DAILY_LANDING_COUNTS_SQL = """
+WITH f AS (
+  SELECT 'trends' AS kind, date, source_file FROM trend_regions
+  UNION ALL SELECT 'related_queries', date, source_file FROM related_queries
+  UNION ALL SELECT 'related_topics', date, source_file FROM related_topics),
+p AS (SELECT kind, try_strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS day, source_file
+      FROM f WHERE regexp_full_match(CAST(date AS VARCHAR), '[0-9]{8}')),
+c AS (SELECT kind, day, count(DISTINCT source_file) AS files FROM p
+      WHERE day IS NOT NULL GROUP BY ALL),
+d AS (SELECT unnest(generate_series((SELECT min(day) FROM c), (SELECT max(day) FROM c),
+                                    INTERVAL 1 DAY))::DATE AS day),
+g AS (SELECT k.kind, d.day FROM d,
+      (VALUES ('trends'), ('related_queries'), ('related_topics')) k(kind))
+SELECT g.kind, g.day, coalesce(c.files, 0) AS files
+FROM g LEFT JOIN c ON c.kind = g.kind AND c.day = g.day
+"""

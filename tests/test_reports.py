@@ -32,6 +32,7 @@ CASES = [
      reports.FETCH_RELIABILITY_MONTHLY_SQL),
     ("fetch_run_outcomes", reports.fetch_run_outcomes_job, reports.FETCH_RUN_OUTCOMES_SQL),
     ("missing_fetch_days", reports.missing_fetch_days_job, reports.MISSING_FETCH_DAYS_SQL),
+    ("daily_landing_counts", reports.daily_landing_counts_job, reports.DAILY_LANDING_COUNTS_SQL),
 ]
 
 
