@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.dates import month_start, parse_day
 from searchlens.functions.text import normalize_text, trim_lower
 from searchlens.operators.generate import date_spine
-from searchlens.operators.ranking import current_landings
+from searchlens.operators.ranking import current_landings, top_k_per_group
 from searchlens.plans.leaderboards import home_country_rows
 from searchlens.plans.staging import (
     CURRENT_LANDINGS_SQL,
@@ -129,6 +129,29 @@ def rank_change_day_over_day_job(spark: SparkSession, tables_dir: str) -> DataFr
         stage_region_interest(read_table(spark, tables_dir, "trend_regions")))
 
 
+def top_terms_per_country(trend_regions: DataFrame, k: int = 5) -> DataFrame:
+    """For each (day, country), the ``k`` tracked terms with most interest there.
+
+    Groups are keyed by country, and one country code holds a large share of
+    the rows; the ``rank <= k`` filter is planned as a ``WindowGroupLimit``
+    before the shuffle as well as after it, so a hot country sends at most k
+    rows per day from each map task instead of all of its rows.
+    """
+    rows = (current_landings(trend_regions)
+            .select(parse_day("date").alias("date"), "geoCode", "hl", "search_term",
+                    "value", "source_file")
+            .filter(F.col("date").isNotNull() & F.col("value").isNotNull()))
+    ranked = top_k_per_group(rows, ["date", "geoCode"],
+                             [F.col("value").desc(), F.col("hl").asc(),
+                              F.col("search_term").asc(), F.col("source_file").asc()], k)
+    return ranked.select("date", "geoCode", "rank", "hl", "search_term", "value")
+
+
+def top_k_per_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each country and day, the five tracked terms showing most interest there."""
+    return top_terms_per_country(read_table(spark, tables_dir, "trend_regions"))
+
+
 # --- related queries -------------------------------------------------------------------
 
 def query_text_variants(related_queries: DataFrame) -> DataFrame:
@@ -524,3 +547,14 @@ g AS (SELECT k.kind, d.day FROM d,
 SELECT g.kind, g.day, coalesce(c.files, 0) AS files
 FROM g LEFT JOIN c ON c.kind = g.kind AND c.day = g.day
 """
+
+TOP_K_PER_GROUP_SQL = f"""
+WITH cur AS ({CURRENT_LANDINGS_SQL.format(table='trend_regions')}),
+p AS (SELECT try_strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS day, * FROM cur
+      WHERE regexp_full_match(CAST(date AS VARCHAR), '[0-9]{{8}}')),
+r AS (SELECT day AS date, geoCode, hl, search_term, value,
+             row_number() OVER (PARTITION BY day, geoCode
+                                ORDER BY value DESC, hl, search_term, source_file) AS rank
+      FROM p WHERE day IS NOT NULL AND value IS NOT NULL)
+SELECT date, geoCode, rank, hl, search_term, value FROM r WHERE rank <= 5
+"""

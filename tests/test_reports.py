@@ -33,6 +33,7 @@ CASES = [
     ("fetch_run_outcomes", reports.fetch_run_outcomes_job, reports.FETCH_RUN_OUTCOMES_SQL),
     ("missing_fetch_days", reports.missing_fetch_days_job, reports.MISSING_FETCH_DAYS_SQL),
     ("daily_landing_counts", reports.daily_landing_counts_job, reports.DAILY_LANDING_COUNTS_SQL),
+    ("top_k_per_group", reports.top_k_per_group_job, reports.TOP_K_PER_GROUP_SQL),
 ]
 
 
@@ -82,3 +83,9 @@ def test_approx_quantiles_within_bound(spark, sf_dir, duck):
             slack = max(1, 0.01 * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= slack
+
+
+def test_hot_country_top_k_limits_before_shuffle(spark, sf_dir):
+    plan = reports.top_k_per_group_job(spark, sf_dir)._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert text.count("WindowGroupLimit") >= 2, text
