@@ -124,9 +124,13 @@ def rank_change_day_over_day(staged_trends: DataFrame) -> DataFrame:
 
 
 def rank_change_day_over_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How each country's rank moved since the term's previous landed day."""
-    return rank_change_day_over_day(
-        stage_region_interest(read_table(spark, tables_dir, "trend_regions")))
+    """How each country's rank moved since the term's previous landed day.
+
+    The staged table feeds three branches; it is checkpointed to the shared
+    folder once so its scan, de-duplication and ranking run a single time.
+    """
+    staged = stage_region_interest(read_table(spark, tables_dir, "trend_regions"))
+    return rank_change_day_over_day(staged.checkpoint(eager=True))
 
 
 def top_terms_per_country(trend_regions: DataFrame, k: int = 5) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the landed and reference tables.
+"""Declared schemas of the landed and lookup tables.
 
 Every read uses one of these, so no job depends on schema inference: a `date`
 written as text stays a bigint, the country code `NA` stays a string, and

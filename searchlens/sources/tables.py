@@ -1,4 +1,4 @@
-"""Reading the landed and reference tables with their declared schemas."""
+"""Reading the landed and lookup tables with their declared schemas."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.schemas import TABLE_SCHEMAS
 
-# Reference tables that stay small at every data size (configuration and a
+# Lookup tables that stay small at every data size (configuration and a
 # country list); anything larger than this many rows is not broadcast.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a reference table for broadcast after checking its size.
+    """Mark a lookup table for broadcast after checking its size.
 
     Above ``max_rows`` the frame is returned unmarked and the optimizer (with
     AQE's runtime statistics) picks a shuffle join instead.
