@@ -110,11 +110,16 @@ def top_topics_rising(staged_topics: DataFrame, markets: DataFrame) -> DataFrame
 
 
 def build_boards(trend_regions: DataFrame, related_queries: DataFrame,
-                 related_topics: DataFrame, markets: DataFrame) -> dict[str, DataFrame]:
-    """All six leaderboards from landed rows, keyed by name."""
-    return boards_from_staged(stage_region_interest(trend_regions),
-                              stage_related_queries(related_queries),
-                              stage_related_topics(related_topics), markets)
+                 related_topics: DataFrame, markets: DataFrame,
+                 deduplicated: bool = False) -> dict[str, DataFrame]:
+    """All six leaderboards from landed rows, keyed by name.
+
+    ``deduplicated``: the rows are already current landings (raw-zone rows).
+    """
+    return boards_from_staged(stage_region_interest(trend_regions, deduplicated),
+                              stage_related_queries(related_queries, deduplicated),
+                              stage_related_topics(related_topics,
+                                                   deduplicated=deduplicated), markets)
 
 
 def boards_from_staged(trends: DataFrame, queries: DataFrame, topics: DataFrame,
@@ -138,15 +143,17 @@ def board_long(name: str, board: DataFrame, hl=None) -> DataFrame:
 
 
 def leaderboards_long(trend_regions: DataFrame, related_queries: DataFrame,
-                      related_topics: DataFrame, markets: DataFrame) -> DataFrame:
+                      related_topics: DataFrame, markets: DataFrame,
+                      deduplicated: bool = False) -> DataFrame:
     """The union of the six leaderboards in the long layout.
 
     ``top_trends_hl`` carries the market's language, which equals the row's own
-    ``hl`` because home rows match the market on it.
+    ``hl`` because home rows match the market on it.  ``deduplicated``: the
+    rows are already current landings (raw-zone rows).
     """
-    trends = stage_region_interest(trend_regions)
-    queries = stage_related_queries(related_queries)
-    topics = stage_related_topics(related_topics)
+    trends = stage_region_interest(trend_regions, deduplicated)
+    queries = stage_related_queries(related_queries, deduplicated)
+    topics = stage_related_topics(related_topics, deduplicated=deduplicated)
     parts = [
         board_long("top_trends", top_trends(trends)),
         board_long("top_trends_hl", home_country_rows(trends, markets)),

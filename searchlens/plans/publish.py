@@ -3,9 +3,12 @@
 The pipeline's stores, all under one work folder:
 
     raw/<table>/date=<yyyyMMdd>/     landed rows (see `sources.raw_zone`)
-    core/<board>/date_month=<d>/     five monthly leaderboards; core/top_trends is whole
+    core/<board>/date_month=<d>/     the six leaderboards, each partitioned by month
     progress/backfill/               months a backfill has committed
 
+A full publish (`publish_core_monthly`) writes the published layout instead:
+five boards by month and ``top_trends`` as one table rebuilt whole.
+
 A landing file is named after, and holds, one fetched day, so landing a range
 of days lands whole files.  Core months are always rebuilt whole from the raw
 zone, so a rerun of any day or range rewrites the same partitions with the
@@ -93,34 +96,27 @@ def rebuild_months(spark: SparkSession, work_dir: str, months: list[dt.date],
                    markets: DataFrame) -> None:
     """Rebuild every leaderboard's rows of ``months`` whole from the raw zone.
 
-    Monthly tables get those month partitions replaced.  A table stored whole
-    keeps its rows of other months and gets the rebuilt months' rows; it is
-    checkpointed before being rewritten, since it is read to be replaced.
+    In the pipeline's store every board, ``top_trends`` included, is partitioned
+    by month, so a daily run or a backfill slice replaces only the months it
+    rebuilt; nothing else is rewritten.
     """
     if not months:
         return
     days = [d for m in months for d in days_between(m, month_end(m))]
     boards = build_boards(raw_days(spark, work_dir, "trend_regions", days),
                           raw_days(spark, work_dir, "related_queries", days),
-                          raw_days(spark, work_dir, "related_topics", days), markets)
+                          raw_days(spark, work_dir, "related_topics", days), markets,
+                          deduplicated=True)
     for name in BOARDS:
-        path = f"{work_dir}/core/{name}"
-        if BOARD_MONTHLY[name]:
-            write_core_table(boards[name], path, monthly=True)
-            continue
-        rebuilt = boards[name]
-        if exists(spark, path):
-            kept = read_board(spark, work_dir, name).filter(
-                ~F.trunc("date", "month").isin(months))
-            rebuilt = kept.unionByName(rebuilt).checkpoint(eager=True)
-        write_core_table(rebuilt, path, monthly=False)
+        write_core_table(boards[name], f"{work_dir}/core/{name}", monthly=True)
 
 
 def read_board(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
+    """One board of the pipeline's store (partitioned by month)."""
     path = f"{work_dir}/core/{name}"
     if not exists(spark, path):
         return spark.createDataFrame([], BOARD_SCHEMAS[name])
-    return read_core_table(spark, path, BOARD_SCHEMAS[name], monthly=BOARD_MONTHLY[name])
+    return read_core_table(spark, path, BOARD_SCHEMAS[name], monthly=True)
 
 
 def boards_long(spark: SparkSession, work_dir: str, markets: DataFrame) -> DataFrame:

@@ -28,9 +28,18 @@ RISING = "rising"
 TOP = "top"
 
 
-def stage_region_interest(trend_regions: DataFrame) -> DataFrame:
-    """date, geoCode, value, hl, search_term, rank."""
-    rows = (current_landings(trend_regions)
+def _current(rows: DataFrame, deduplicated: bool) -> DataFrame:
+    """The current landings, unless the rows already are (as the raw zone's are)."""
+    return rows if deduplicated else current_landings(rows)
+
+
+def stage_region_interest(trend_regions: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """date, geoCode, value, hl, search_term, rank.
+
+    ``deduplicated`` says the rows are already current landings, each once
+    (true of the raw zone), which skips the de-duplication and its shuffle.
+    """
+    rows = (_current(trend_regions, deduplicated)
             .select(parse_day("date").alias("date"), "geoCode", "value", "hl",
                     "search_term", "source_file")
             .filter(F.col("date").isNotNull()))
@@ -40,8 +49,9 @@ def stage_region_interest(trend_regions: DataFrame) -> DataFrame:
     return ranked.select("date", "geoCode", "value", "hl", "search_term", "rank")
 
 
-def _stage_related(related: DataFrame, item_col: str, results_type) -> DataFrame:
-    rows = (current_landings(related)
+def _stage_related(related: DataFrame, item_col: str, results_type,
+                   deduplicated: bool = False) -> DataFrame:
+    rows = (_current(related, deduplicated)
             .select(parse_day("date").alias("date"), "geo", "search_term", item_col,
                     "value", results_type.alias("results_type"), "source_file")
             .filter(F.col("date").isNotNull()))
@@ -51,9 +61,9 @@ def _stage_related(related: DataFrame, item_col: str, results_type) -> DataFrame
     return ranked.select("date", "geo", "search_term", item_col, "value", "results_type", "rank")
 
 
-def stage_related_queries(related_queries: DataFrame) -> DataFrame:
+def stage_related_queries(related_queries: DataFrame, deduplicated: bool = False) -> DataFrame:
     """date, geo, search_term, query, value, results_type, rank."""
-    return _stage_related(related_queries, "query", F.col("results_type"))
+    return _stage_related(related_queries, "query", F.col("results_type"), deduplicated)
 
 
 def repaired_results_type(c="results_type"):
@@ -62,14 +72,15 @@ def repaired_results_type(c="results_type"):
     return F.when(label == MISSPELLED_RISING, F.lit(RISING)).otherwise(label)
 
 
-def stage_related_topics(related_topics: DataFrame, repair_rising: bool = True) -> DataFrame:
+def stage_related_topics(related_topics: DataFrame, repair_rising: bool = True,
+                         deduplicated: bool = False) -> DataFrame:
     """date, geo, search_term, topic_title, value, results_type, rank.
 
     With ``repair_rising=False`` the landed label is kept, which leaves the
     rising topic leaderboard empty for the days landed under ``risig``.
     """
     label = repaired_results_type() if repair_rising else F.col("results_type")
-    return _stage_related(related_topics, "topic_title", label)
+    return _stage_related(related_topics, "topic_title", label, deduplicated)
 
 
 def stg_trends(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def refresh_days(spark: SparkSession, work_dir: str, days: list[int],
         landed[table] = (raw_zone.read_zone(spark, path, schema, days) if exists(spark, path)
                          else spark.createDataFrame([], schema))
     fresh = leaderboards_long(landed["trend_regions"], landed["related_queries"],
-                              landed["related_topics"], markets)
+                              landed["related_topics"], markets, deduplicated=True)
     store = f"{work_dir}/leaderboards"
     rows = fresh
     if exists(spark, store):
