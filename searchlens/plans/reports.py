@@ -391,6 +391,40 @@ def missing_fetch_days(tracked_terms: DataFrame, fetch_runs: DataFrame,
             .select("term_id", "geo", "day", F.col("covered").isNotNull().alias("attempted")))
 
 
+def fetch_coverage_monthly(tracked_terms: DataFrame, fetch_runs: DataFrame,
+                           span_end: dt.date = SPAN_END, kind: str = "trends") -> DataFrame:
+    """Per tracked term and month: expected days and how each was (or was not) fetched.
+
+    expected: days in the term's tracking period; landed_first_try: a try-1
+    success; landed_after_retry: success only on a later try; failed: attempted,
+    never successful; not_attempted: no attempt at all.  The four parts sum to
+    ``expected``.
+    """
+    last = F.coalesce(F.date_sub("retired_on", 1), F.lit(span_end))
+    expected = (tracked_terms.filter(last >= F.col("added_on"))
+                .select("term_id", "geo", F.explode(F.sequence("added_on", last)).alias("day")))
+    success = F.col("state") == "success"
+    outcomes = (fetch_runs.filter(F.col("kind") == kind)
+                .select("term_id", parse_day("date").alias("day"), "state", "try_number")
+                .filter(F.col("day").isNotNull())
+                .groupBy("term_id", "day")
+                .agg(F.max(success).alias("landed"),
+                     F.max(success & (F.col("try_number") == 1)).alias("first_try")))
+    days = expected.join(outcomes, ["term_id", "day"], "left")
+    return (days.groupBy("term_id", "geo", month_start("day").alias("month"))
+            .agg(F.count(F.lit(1)).alias("expected"),
+                 F.count_if(F.col("first_try")).alias("landed_first_try"),
+                 F.count_if(F.col("landed") & ~F.col("first_try")).alias("landed_after_retry"),
+                 F.count_if(~F.col("landed")).alias("failed"),
+                 F.count_if(F.col("landed").isNull()).alias("not_attempted")))
+
+
+def fetch_coverage_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fetch coverage of each tracked term, to spot terms the fetcher neglects."""
+    return fetch_coverage_monthly(read_table(spark, tables_dir, "tracked_terms"),
+                                  read_table(spark, tables_dir, "fetch_runs"))
+
+
 def missing_fetch_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every day a tracked term should have region interest but none landed."""
     return missing_fetch_days(read_table(spark, tables_dir, "tracked_terms"),
@@ -562,3 +596,22 @@ r AS (SELECT day AS date, geoCode, hl, search_term, value,
       FROM p WHERE day IS NOT NULL AND value IS NOT NULL)
 SELECT date, geoCode, rank, hl, search_term, value FROM r WHERE rank <= 5
 """
+
+FETCH_COVERAGE_MONTHLY_SQL = """
+WITH e AS (
+  SELECT term_id, geo, unnest(generate_series(added_on,
+           coalesce(retired_on - 1, DATE '2024-12-31'), INTERVAL 1 DAY))::DATE AS day
+  FROM tracked_terms WHERE coalesce(retired_on - 1, DATE '2024-12-31') >= added_on),
+r AS (
+  SELECT term_id, try_strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS day,
+         bool_or(state = 'success') AS landed,
+         bool_or(state = 'success' AND try_number = 1) AS first_try
+  FROM fetch_runs WHERE kind = 'trends' GROUP BY 1, 2)
+SELECT e.term_id, e.geo, date_trunc('month', e.day)::DATE AS month, count(*) AS expected,
+       count(*) FILTER (WHERE r.first_try) AS landed_first_try,
+       count(*) FILTER (WHERE r.landed AND NOT r.first_try) AS landed_after_retry,
+       count(*) FILTER (WHERE NOT r.landed) AS failed,
+       count(*) FILTER (WHERE r.landed IS NULL) AS not_attempted
+FROM e LEFT JOIN r ON r.term_id = e.term_id AND r.day = e.day
+GROUP BY ALL
+"""

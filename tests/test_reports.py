@@ -34,6 +34,8 @@ CASES = [
     ("missing_fetch_days", reports.missing_fetch_days_job, reports.MISSING_FETCH_DAYS_SQL),
     ("daily_landing_counts", reports.daily_landing_counts_job, reports.DAILY_LANDING_COUNTS_SQL),
     ("top_k_per_group", reports.top_k_per_group_job, reports.TOP_K_PER_GROUP_SQL),
+    ("fetch_coverage_monthly", reports.fetch_coverage_monthly_job,
+     reports.FETCH_COVERAGE_MONTHLY_SQL),
 ]
 
 
@@ -89,3 +91,11 @@ def test_hot_country_top_k_limits_before_shuffle(spark, sf_dir):
     plan = reports.top_k_per_group_job(spark, sf_dir)._jdf.queryExecution().executedPlan()
     text = plan.toString()
     assert text.count("WindowGroupLimit") >= 2, text
+
+
+def test_fetch_coverage_parts_add_up(spark, sf_dir):
+    from pyspark.sql import functions as F
+    out = reports.fetch_coverage_monthly_job(spark, sf_dir)
+    parts = (F.col("landed_first_try") + F.col("landed_after_retry") + F.col("failed")
+             + F.col("not_attempted"))
+    assert out.filter(parts != F.col("expected")).count() == 0
