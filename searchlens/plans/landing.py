@@ -8,6 +8,7 @@ shared checkpoint folder).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,12 +98,16 @@ def failure_reasons(rows: DataFrame, kind: str, known_markets: DataFrame) -> Dat
 
 def validation_failures(landed: dict[str, DataFrame], markets: DataFrame) -> DataFrame:
     """One row per (landed row, failed rule): kind, source_file, loaded_at, item, reason."""
+    return _explode_failures({kind: failure_reasons(rows, kind, markets)
+                              for kind, rows in landed.items()})
+
+
+def _explode_failures(flagged: dict[str, DataFrame]) -> DataFrame:
     parts = []
-    for kind, rows in landed.items():
+    for kind, rows in flagged.items():
         _, _, item = LANDED_KINDS[kind]
-        parts.append(failure_reasons(rows, kind, markets)
-                     .select(F.lit(kind).alias("kind"), "source_file", "loaded_at",
-                             F.col(item).alias("item"), F.explode("reasons").alias("reason")))
+        parts.append(rows.select(F.lit(kind).alias("kind"), "source_file", "loaded_at",
+                                 F.col(item).alias("item"), F.explode("reasons").alias("reason")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -111,17 +116,33 @@ def validation_failures(landed: dict[str, DataFrame], markets: DataFrame) -> Dat
 
 def quarantine_and_land(spark: SparkSession, landed: dict[str, DataFrame], markets: DataFrame,
                         quarantine_dir: str, zone_dir: str) -> DataFrame:
-    """Write failing rows (with reasons) to quarantine, land the accepted rows; return failures."""
-    failures = validation_failures(landed, markets)
+    """Write failing rows (with reasons) to quarantine, land the accepted rows; return failures.
+
+    Each kind's rows are checked once (kept, spilling to disk if needed, for
+    the two writes), and the three kinds land concurrently as independent jobs.
+    """
+    flagged = {kind: failure_reasons(rows, kind, markets).persist()
+               for kind, rows in landed.items()}
+    failures = _explode_failures(flagged)
     failures.write.mode("overwrite").parquet(quarantine_dir)
-    for kind, rows in landed.items():
+
+    def land_accepted(kind: str) -> None:
         table, schema, _ = LANDED_KINDS[kind]
-        accepted = failure_reasons(rows, kind, markets).filter(F.size("reasons") == 0)
-        raw_zone.land(spark, accepted.select(*schema.fieldNames()),
-                      f"{zone_dir.rstrip('/')}/{table}", schema)
+        accepted = flagged[kind].filter(F.size("reasons") == 0).select(*schema.fieldNames())
+        raw_zone.land(spark, accepted, f"{zone_dir.rstrip('/')}/{table}", schema)
+
+    run_concurrently(land_accepted, list(flagged))
+    for frame in flagged.values():
+        frame.unpersist()
     return spark.read.parquet(quarantine_dir).select(*failures.columns)
 
 
+def run_concurrently(fn, items: list) -> list:
+    """Run ``fn`` on each item from its own driver thread; Spark schedules the jobs side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def validate_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every failing landed row with its reason; failures quarantined, the rest landed."""
     folder = run_dir(spark, "validate_landing")
@@ -219,19 +240,23 @@ def merge_region_interest(spark: SparkSession, batch: DataFrame, path: str) -> l
     batch lacks keep their rows.  Merging the same batch twice changes nothing.
     """
     batch = batch.select(*UPSERT_COLUMNS)
+    if not exists(spark, path):
+        _write_by_day(latest_per_key(batch), path)
+        return raw_zone.zone_days(spark, path)
     days = raw_zone.touched_days(batch)
     if not days:
         return []
-    merged = latest_per_key(batch)
-    if exists(spark, path):
-        stored = raw_zone.read_zone(spark, path, TREND_REGIONS, days).select(*UPSERT_COLUMNS)
-        # Checkpointed: the write below replaces the partitions this plan reads.
-        merged = latest_per_key(stored.unionByName(batch)).checkpoint(eager=True)
-    (merged.hint("rebalance", "date").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+    stored = raw_zone.read_zone(spark, path, TREND_REGIONS, days).select(*UPSERT_COLUMNS)
+    # Checkpointed: the write below replaces the partitions this plan reads.
+    _write_by_day(latest_per_key(stored.unionByName(batch)).checkpoint(eager=True), path)
     return days
 
 
+def _write_by_day(rows: DataFrame, path: str) -> None:
+    (rows.hint("rebalance", "date").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+
+
 def merged_until(spark: SparkSession, path: str):
     """The latest loaded_at already merged into the table, or None."""
     if not exists(spark, path):
@@ -256,9 +281,13 @@ def upsert_in_batches(spark: SparkSession, landings: DataFrame, path: str,
 
 
 def upsert_region_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Region interest merged by (day, language, term, country); the latest reading wins."""
+    """Region interest merged by (day, language, term, country); the latest reading wins.
+
+    The whole landed history is applied in yearly merge batches of landing time.
+    """
     path = f"{run_dir(spark, 'upsert_region_interest')}/region_interest"
-    return upsert_in_batches(spark, read_table(spark, tables_dir, "trend_regions"), path)
+    return upsert_in_batches(spark, read_table(spark, tables_dir, "trend_regions"), path,
+                             batch_unit="year")
 
 
 # --- reference SQL (DuckDB) over the landed tables ---------------------------------------

@@ -38,6 +38,7 @@ from searchlens.plans.leaderboards import (
     boards_from_staged,
     build_boards,
 )
+from searchlens.plans.landing import run_concurrently
 from searchlens.plans.staging import (
     stage_region_interest,
     stage_related_queries,
@@ -83,10 +84,13 @@ def land_range(spark: SparkSession, tables_dir: str, work_dir: str, first_day: d
                last_day: dt.date) -> None:
     """Land the files of the three kinds fetched for days in [first_day, last_day]."""
     lo, hi = as_int(first_day), as_int(last_day)
-    for table in LANDED_TABLES:
+
+    def land_table(table: str) -> None:
         rows = read_table(spark, tables_dir, table).filter(F.col("date").between(lo, hi))
         raw_zone.land(spark, rows, f"{work_dir}/raw/{table}", TABLE_SCHEMAS[table])
 
+    run_concurrently(land_table, list(LANDED_TABLES))
+
 
 def raw_days(spark: SparkSession, work_dir: str, table: str, days: list[int]) -> DataFrame:
     return raw_zone.read_zone(spark, f"{work_dir}/raw/{table}", TABLE_SCHEMAS[table], days)

@@ -52,22 +52,38 @@ def touched_days(batch: DataFrame) -> list[int]:
                   if r[0] is not None)
 
 
+def zone_days(spark: SparkSession, path: str) -> list[int]:
+    """The day partitions present in a zone (one listing of its top folder)."""
+    prefix = f"{PARTITION_COL}="
+    return sorted(int(name[len(prefix):]) for name in list_subdirs(spark, path)
+                  if name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit())
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    (rows.hint("rebalance", PARTITION_COL)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COL)
+        .parquet(path))
+
+
 def land(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -> list[int]:
-    """Merge a batch of landed rows into the zone at ``path``; return the days rewritten."""
+    """Merge a batch of landed rows into the zone at ``path``; return the days rewritten.
+
+    Into a new zone the batch is written in one pass and the days are read
+    from the folders written.  Into an existing zone the batch's days are
+    collected first, to read back exactly those stored partitions.
+    """
     batch = batch.select(*schema.fieldNames())
+    if not exists(spark, path):
+        _write(current_landings(batch), path)
+        return zone_days(spark, path)
     days = touched_days(batch)
     if not days:
         return []
-    merged = current_landings(batch)
-    if exists(spark, path):
-        stored = read_zone(spark, path, schema, days)
-        # Checkpointed: the write below replaces the partitions this plan reads.
-        merged = current_landings(stored.unionByName(batch)).checkpoint(eager=True)
-    (merged.hint("rebalance", PARTITION_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COL)
-        .parquet(path))
+    stored = read_zone(spark, path, schema, days)
+    # Checkpointed: the write below replaces the partitions this plan reads.
+    _write(current_landings(stored.unionByName(batch)).checkpoint(eager=True), path)
     return days
 
 
