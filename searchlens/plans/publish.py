@@ -36,7 +36,6 @@ from searchlens.plans.leaderboards import (
     BOARDS,
     LEADERBOARDS_LONG_SQL,
     boards_from_staged,
-    build_boards,
 )
 from searchlens.plans.landing import run_concurrently
 from searchlens.plans.staging import (
@@ -107,12 +106,18 @@ def rebuild_months(spark: SparkSession, work_dir: str, months: list[dt.date],
     if not months:
         return
     days = [d for m in months for d in days_between(m, month_end(m))]
-    boards = build_boards(raw_days(spark, work_dir, "trend_regions", days),
-                          raw_days(spark, work_dir, "related_queries", days),
-                          raw_days(spark, work_dir, "related_topics", days), markets,
-                          deduplicated=True)
-    for name in BOARDS:
-        write_core_table(boards[name], f"{work_dir}/core/{name}", monthly=True)
+    staged = [stage_region_interest(raw_days(spark, work_dir, "trend_regions", days),
+                                    deduplicated=True).persist(),
+              stage_related_queries(raw_days(spark, work_dir, "related_queries", days),
+                                    deduplicated=True).persist(),
+              stage_related_topics(raw_days(spark, work_dir, "related_topics", days),
+                                   deduplicated=True).persist()]
+    run_concurrently(lambda frame: frame.count(), staged)
+    boards = boards_from_staged(*staged, markets)
+    run_concurrently(lambda name: write_core_table(boards[name], f"{work_dir}/core/{name}",
+                                                   monthly=True), list(BOARDS))
+    for frame in staged:
+        frame.unpersist()
 
 
 def read_board(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
@@ -151,9 +156,14 @@ def publish_all(spark: SparkSession, tables_dir: str, core_dir: str) -> None:
     staged = [stage_region_interest(read_table(spark, tables_dir, "trend_regions")).persist(),
               stage_related_queries(read_table(spark, tables_dir, "related_queries")).persist(),
               stage_related_topics(read_table(spark, tables_dir, "related_topics")).persist()]
+    # Fill the caches first, so boards written side by side share one computation each.
+    run_concurrently(lambda frame: frame.count(), staged)
     boards = boards_from_staged(*staged, markets)
-    for name in BOARDS:
+
+    def write(name: str) -> None:
         write_core_table(boards[name], f"{core_dir}/{name}", monthly=BOARD_MONTHLY[name])
+
+    run_concurrently(write, list(BOARDS))
     for frame in staged:
         frame.unpersist()
 

@@ -18,7 +18,6 @@ batch, bounded by the calendar, not by the data volume.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchlens.operators.ranking import current_landings
