@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
+from searchlens.plans.landing import run_concurrently
 from searchlens.plans.leaderboards import leaderboards_long
 from searchlens.schemas import LANDED_KINDS, LEADERBOARD_LONG
 from searchlens.sources import raw_zone
@@ -112,10 +113,15 @@ def start_refresh(spark: SparkSession, source_dirs: dict[str, str], work_dir: st
 
     def refresh(batch: DataFrame, _epoch: int) -> None:
         session = batch.sparkSession
-        touched: set[int] = set()
-        for kind, (table, schema, _) in LANDED_KINDS.items():
+        batch = batch.persist()
+
+        def land_kind(kind: str) -> list[int]:
+            table, schema, _ = LANDED_KINDS[kind]
             rows = batch.filter(F.col(KIND_COL) == kind).select(*schema.fieldNames())
-            touched |= set(raw_zone.land(session, rows, f"{work_dir}/raw/{table}", schema))
+            return raw_zone.land(session, rows, f"{work_dir}/raw/{table}", schema)
+
+        touched = {d for days in run_concurrently(land_kind, list(LANDED_KINDS)) for d in days}
+        batch.unpersist()
         refresh_days(session, work_dir, _real_days(sorted(touched)), markets)
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation",
