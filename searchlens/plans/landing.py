@@ -170,13 +170,17 @@ def regroup(spark: SparkSession, mixed: DataFrame, out_dir: str) -> DataFrame:
     Returns one row per landing routed: source_file, loaded_at, kind, file_date, geo, rows.
     """
     routed = mixed.withColumn("__kind", kind_of_file(F.col("source_file")))
-    for kind, (_, schema, _) in LANDED_KINDS.items():
+
+    def copy_kind(kind: str) -> None:
+        _, schema, _ = LANDED_KINDS[kind]
         cols = [F.col(f.name).cast(f.dataType) if f.name in mixed.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         (routed.filter(F.col("__kind") == kind).select(*cols)
             .hint("rebalance", "date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("date").parquet(f"{out_dir.rstrip('/')}/{kind}"))
+
+    run_concurrently(copy_kind, list(LANDED_KINDS))
     parts = []
     for kind, (_, schema, _) in LANDED_KINDS.items():
         path = f"{out_dir.rstrip('/')}/{kind}"

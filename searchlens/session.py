@@ -20,6 +20,9 @@ SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition even when the operator after the join then
+    # needs a shuffle of its own (e.g. de-duplicating a hot landing file).
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Floor for AQE's partition coalescing: small shuffles (e.g. a day-partitioned
     # write of a light day) still get parallel writers; large ones are unaffected.
