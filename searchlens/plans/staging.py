@@ -98,6 +98,18 @@ def stg_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_related_topics(read_table(spark, tables_dir, "related_topics"))
 
 
+def register_staging_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Name the three staged tables as temporary views for SQL users.
+
+    The views are lazy: each query over them plans the staging afresh, so
+    filters on day, language or market reach the scan.
+    """
+    views = {"stg_trends": stg_trends, "stg_queries": stg_queries, "stg_topics": stg_topics}
+    for name, job in views.items():
+        job(spark, tables_dir).createOrReplaceTempView(name)
+    return list(views)
+
+
 # Reference SQL (DuckDB) for the staged tables, used to test the jobs above.
 CURRENT_LANDINGS_SQL = """
 SELECT DISTINCT t.* FROM {table} t

@@ -127,3 +127,9 @@ def test_suite_stores_failing_rows(spark, sf_dir, tmp_path):
     assert stored.count() == by_name["dq_not_accepted_values"].failures
     assert all(r.status == ("pass" if r.failures == 0 else "fail") for r in summary)
     assert stored.filter(F.col("value_field") == "risig").count() == 1
+
+
+def test_columns_differ_is_null_safe(spark):
+    df = _df(spark, [(1, 1), (1, 2), (None, None), (None, 3)], "a long, b long")
+    assert sorted(quality.columns_differ(df, "a", "b").collect(), key=str) == sorted(
+        [(1, 2), (None, 3)], key=str)

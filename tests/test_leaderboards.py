@@ -54,3 +54,12 @@ def test_top_k_is_planned_as_group_limit(spark, sf_dir):
     staged = staging.stage_region_interest(read_table(spark, sf_dir, "trend_regions"))
     plan = leaderboards.top_trends(staged)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_staging_views_answer_sql(spark, sf_dir, duck):
+    assert staging.register_staging_views(spark, sf_dir) == ["stg_trends", "stg_queries",
+                                                              "stg_topics"]
+    got = spark.sql("SELECT count(*) FROM stg_trends WHERE rank <= 20").first()[0]
+    want = duck.execute(f"SELECT count(*) FROM ({staging.STG_TRENDS_SQL}) WHERE rank <= 20"
+                        ).fetchall()[0][0]
+    assert got == want
