@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import parse_day
 from searchlens.operators import quality
-from searchlens.session import run_dir
+from searchlens.session import run_concurrently, run_dir
 from searchlens.sources.tables import read_table
 
 # Check time of the recency check (in place of "now", so results can be compared).
@@ -174,11 +174,15 @@ def run_suite(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFram
     Summary columns: check_name, failures (the failure score), status.
     The summary is computed from the stored rows, so it is what was kept.
     """
+    def store(name: str) -> None:
+        check, _ = SUITE[name]
+        check(spark, tables_dir).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
+
+    # The checks are independent jobs: run them side by side.
+    run_concurrently(store, list(SUITE))
     parts = []
-    for name, (check, score) in SUITE.items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        check(spark, tables_dir).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+    for name, (_, score) in SUITE.items():
+        stored = spark.read.parquet(f"{output_dir.rstrip('/')}/{name}")
         failures = (F.count(F.lit(1)) if score == "rows"
                     else F.coalesce(F.sum(score), F.lit(0)))
         parts.append(stored.agg(failures.cast("long").alias("failures"))

@@ -8,14 +8,13 @@ shared checkpoint folder).
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.dates import parse_day
 from searchlens.schemas import LANDED_KINDS, TREND_REGIONS
-from searchlens.session import run_dir
+from searchlens.session import run_concurrently, run_dir
 from searchlens.sources import raw_zone
 from searchlens.sources.fs import exists
 from searchlens.sources.tables import read_table, small_side
@@ -137,11 +136,6 @@ def quarantine_and_land(spark: SparkSession, landed: dict[str, DataFrame], marke
     return spark.read.parquet(quarantine_dir).select(*failures.columns)
 
 
-def run_concurrently(fn, items: list) -> list:
-    """Run ``fn`` on each item from its own driver thread; Spark schedules the jobs side by side."""
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        return list(pool.map(fn, items))
-
 
 def validate_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every failing landed row with its reason; failures quarantined, the rest landed."""

@@ -37,14 +37,13 @@ from searchlens.plans.leaderboards import (
     LEADERBOARDS_LONG_SQL,
     boards_from_staged,
 )
-from searchlens.plans.landing import run_concurrently
 from searchlens.plans.staging import (
     stage_region_interest,
     stage_related_queries,
     stage_related_topics,
 )
 from searchlens.schemas import LANDED_KINDS, LEADERBOARD_LONG, TABLE_SCHEMAS
-from searchlens.session import run_dir
+from searchlens.session import run_concurrently, run_dir
 from searchlens.sources import raw_zone
 from searchlens.sources.core_tables import read_core_table, write_core_table
 from searchlens.sources.fs import exists, is_committed, list_subdirs

@@ -351,10 +351,11 @@ def fetch_reliability_monthly_job(spark: SparkSession, tables_dir: str) -> DataF
 def fetch_run_outcomes(fetch_runs: DataFrame) -> DataFrame:
     """Per (term, kind, day): tries, final state, whether a file landed, retry flag.
 
-    The final state is the state of the highest try, ties to the latest start,
-    taken with ``max_by`` over a (try, start) struct, so no window sorts a group.
+    The final state is the state of the highest try, ties to the latest start
+    (then the higher run id), taken with ``max_by`` over a struct key, so no
+    window sorts a group.
     """
-    latest_key = F.struct("try_number", "started_at")
+    latest_key = F.struct("try_number", "started_at", "run_id")
     agg = (fetch_runs.groupBy("term_id", "kind", "date")
            .agg(F.count(F.lit(1)).alias("attempts"),
                 F.max_by("state", latest_key).alias("final_state"),
@@ -547,10 +548,11 @@ FROM fetch_runs GROUP BY ALL
 
 FETCH_RUN_OUTCOMES_SQL = """
 SELECT term_id, kind, date, count(*) AS attempts,
-       arg_max(state, (try_number, started_at)) AS final_state,
+       arg_max(state, (try_number, started_at, run_id)) AS final_state,
        bool_or(state = 'success') AS landed,
        min(started_at) AS first_started_at, max(ended_at) AS last_ended_at,
-       NOT bool_or(state = 'success') AND arg_max(state, (try_number, started_at)) <> 'running'
+       NOT bool_or(state = 'success')
+         AND arg_max(state, (try_number, started_at, run_id)) <> 'running'
          AS needs_retry
 FROM fetch_runs GROUP BY term_id, kind, date
 """

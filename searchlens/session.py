@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +73,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/searchlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(fn, items: list) -> list:
+    """Run ``fn`` on each item from its own driver thread.
+
+    For independent Spark jobs (writes of different tables): the scheduler
+    runs their tasks side by side instead of one job after the other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
-from searchlens.plans.landing import run_concurrently
 from searchlens.plans.leaderboards import leaderboards_long
 from searchlens.schemas import LANDED_KINDS, LEADERBOARD_LONG
+from searchlens.session import run_concurrently
 from searchlens.sources import raw_zone
 from searchlens.sources.core_tables import MONTH_COL, read_core_table, write_core_table
 from searchlens.sources.fs import exists
