@@ -7,6 +7,8 @@ expressions depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,23 @@ from searchlens.functions.util import col
 UNITS = ("second", "minute", "hour", "day", "week", "month", "quarter", "year")
 
 
+def wall_clock(value: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly this wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone shifts it (a plain ``F.lit(datetime)`` is read in local time).
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, without time zones."""
+    return F.timestamp_diff("MICROSECOND", wall_clock(dt.datetime(1970, 1, 1)),
+                            col(c).cast("timestamp_ntz"))
+
+
 def parse_day(c) -> Column:
     """A ``yyyyMMdd`` integer (or text) as a date; NULL when it is no real calendar day."""
     text = col(c).cast("string")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.functions.dates import boundaries_crossed
+from searchlens.functions.dates import boundaries_crossed, wall_clock
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
@@ -20,10 +20,10 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> DataFrame:
     """``date_<datepart>`` = start + i units for 0 <= i < (units between start and end).
 
+    ``start_date`` and ``end_date`` are Python dates or datetimes (wall clock).
     The end is excluded; an empty span is an error.  Months clamp to month ends.
     """
-    start = F.lit(start_date).cast("timestamp_ntz")
-    end = F.lit(end_date).cast("timestamp_ntz")
+    start, end = wall_clock(start_date), wall_clock(end_date)
     n = spark.range(1).select(boundaries_crossed(datepart, start, end)).first()[0]
     if n is None or n <= 0:
         raise ValueError(f"empty date spine from {start_date} to {end_date}")

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from searchlens.functions.dates import epoch_micros
+
 DEFAULT_BUCKETS = 64
 QUANTILE_ERROR = 0.001
 
@@ -22,8 +24,10 @@ def _numeric_key(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, DateType):
         return F.datediff(F.col(name), F.lit("1970-01-01").cast("date")).cast("double")
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
+    if isinstance(dtype, TimestampNTZType):
+        return epoch_micros(name).cast("double")
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(F.col(name)).cast("double")
     return F.col(name).cast("double")
 
 

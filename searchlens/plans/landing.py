@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.dates import parse_day
+from searchlens.functions.dates import parse_day, wall_clock
 from searchlens.schemas import LANDED_KINDS, TREND_REGIONS
 from searchlens.session import run_concurrently, run_dir
 from searchlens.sources import raw_zone
@@ -266,12 +266,15 @@ def upsert_in_batches(spark: SparkSession, landings: DataFrame, path: str,
                       batch_unit: str = "quarter") -> DataFrame:
     """Apply landings in loaded_at order, one ``batch_unit`` of landing time per merge.
 
+    ``batch_unit`` is a calendar unit of the landing day: week, month, quarter or year.
+
     Resumes after the table's latest merged loaded_at, so a stopped run
     continues where it left off.
     """
     resume = merged_until(spark, path)
-    todo = landings if resume is None else landings.filter(F.col("loaded_at") > F.lit(resume))
-    period = F.date_trunc(batch_unit, F.col("loaded_at").cast("timestamp"))
+    todo = (landings if resume is None
+            else landings.filter(F.col("loaded_at") > wall_clock(resume)))
+    period = F.trunc(F.to_date("loaded_at"), batch_unit)
     starts = sorted(r[0] for r in todo.select(period.alias("p")).distinct().collect())
     for start in starts:
         merge_region_interest(spark, todo.filter(period == F.lit(start)), path)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from searchlens.functions.dates import wall_clock
 from searchlens.plans.leaderboards import (
     BOARD_ITEM,
     BOARD_MONTHLY,
@@ -314,7 +315,8 @@ def insert_by_period_into(spark: SparkSession, source: DataFrame, target_dir: st
         lo, hi = add_period(start, i, period), add_period(start, i + 1, period)
         if lo >= stop or (max_slices is not None and i >= max_slices):
             break
-        rows = source.filter((ts > F.lit(lo)) & (ts <= F.lit(hi)) & (ts < F.lit(stop)))
+        rows = source.filter((ts > wall_clock(lo)) & (ts <= wall_clock(hi))
+                             & (ts < wall_clock(stop)))
         path = f"{target_dir}/slice={lo:%Y%m%dT%H%M%S%f}"
         rows.write.mode("overwrite").parquet(path)
         inserted = spark.read.parquet(path).count()
