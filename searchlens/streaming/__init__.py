@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous landing and the incremental leaderboard refresh."""
