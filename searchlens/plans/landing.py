@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import parse_day, wall_clock
 from searchlens.schemas import LANDED_KINDS, TREND_REGIONS
-from searchlens.session import run_concurrently, run_dir
+from searchlens.session import checkpointed, run_concurrently, run_dir
 from searchlens.sources import raw_zone
 from searchlens.sources.fs import exists
 from searchlens.sources.tables import read_table, small_side
@@ -246,7 +246,7 @@ def merge_region_interest(spark: SparkSession, batch: DataFrame, path: str) -> l
         return []
     stored = raw_zone.read_zone(spark, path, TREND_REGIONS, days).select(*UPSERT_COLUMNS)
     # Checkpointed: the write below replaces the partitions this plan reads.
-    _write_by_day(latest_per_key(stored.unionByName(batch)).checkpoint(eager=True), path)
+    _write_by_day(checkpointed(latest_per_key(stored.unionByName(batch))), path)
     return days
 
 

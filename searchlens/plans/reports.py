@@ -29,6 +29,7 @@ from searchlens.plans.staging import (
     stage_region_interest,
     stage_related_queries,
 )
+from searchlens.session import checkpointed
 from searchlens.sources.tables import read_table, small_side
 
 # Length of the longest related-query list the fetcher returns.
@@ -130,7 +131,7 @@ def rank_change_day_over_day_job(spark: SparkSession, tables_dir: str) -> DataFr
     folder once so its scan, de-duplication and ranking run a single time.
     """
     staged = stage_region_interest(read_table(spark, tables_dir, "trend_regions"))
-    return rank_change_day_over_day(staged.checkpoint(eager=True))
+    return rank_change_day_over_day(checkpointed(staged))
 
 
 def top_terms_per_country(trend_regions: DataFrame, k: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock for timestamp arithmetic and AQE
 # so shuffle partitions are coalesced and skewed join partitions split at run time.
@@ -57,19 +57,30 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session without that
     setting gets a fresh folder of its own, which is then recorded in the session.
+    The folder is also made the context's checkpoint folder when it has none.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="searchlens-")
         spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised as a reliable checkpoint in the shared folder.
+
+    Cuts the plan's lineage, e.g. before overwriting partitions the plan reads,
+    and survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/searchlens/{label}-{uuid.uuid4().hex[:12]}"

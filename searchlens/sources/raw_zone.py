@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from searchlens.operators.ranking import current_landings
+from searchlens.session import checkpointed
 from searchlens.sources.fs import exists, list_subdirs
 
 PARTITION_COL = "date"
@@ -82,7 +83,7 @@ def land(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -
         return []
     stored = read_zone(spark, path, schema, days)
     # Checkpointed: the write below replaces the partitions this plan reads.
-    _write(current_landings(stored.unionByName(batch)).checkpoint(eager=True), path)
+    _write(checkpointed(current_landings(stored.unionByName(batch))), path)
     return days
 
 

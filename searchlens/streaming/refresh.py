@@ -28,7 +28,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from searchlens.plans.leaderboards import leaderboards_long
 from searchlens.schemas import LANDED_KINDS, LEADERBOARD_LONG
-from searchlens.session import run_concurrently
+from searchlens.session import checkpointed, run_concurrently
 from searchlens.sources import raw_zone
 from searchlens.sources.core_tables import MONTH_COL, read_core_table, write_core_table
 from searchlens.sources.fs import exists
@@ -86,7 +86,7 @@ def refresh_days(spark: SparkSession, work_dir: str, days: list[int],
         kept = (stored.filter(F.col(MONTH_COL).isin(months) & ~F.col("date").isin(day_dates))
                 .select(*LEADERBOARD_LONG.fieldNames()))
         # Checkpointed: the month partitions read here are the ones replaced.
-        rows = kept.unionByName(fresh).checkpoint(eager=True)
+        rows = checkpointed(kept.unionByName(fresh))
     write_core_table(rows, store, monthly=True)
 
 
