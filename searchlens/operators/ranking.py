@@ -29,7 +29,8 @@ def current_landings(df: DataFrame, file_col: str = "source_file",
     identical rows counts once.  Column order is kept.
     """
     latest = df.groupBy(file_col).agg(F.max(time_col).alias(time_col))
-    return df.join(latest, [file_col, time_col], "left_semi").dropDuplicates()
+    current = df.join(latest, [file_col, time_col], "left_semi").dropDuplicates()
+    return current.select(*df.columns)
 
 
 def rank_within(df: DataFrame, partition_cols: Sequence[str | Column],

@@ -3,10 +3,16 @@
 Every job reads the landed tables with their declared schemas and writes under
 a folder it is given (the ``*_job`` wrappers take a fresh folder under the
 shared checkpoint folder).
+
+Command line, landing one fetched day's ';'-separated files into the raw zone
+(``--from-file`` when the files hold only the fetched columns):
+
+    python -m searchlens.plans.landing LANDING_DIR ZONE_DIR 20240315 [--from-file]
 """
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +23,7 @@ from searchlens.schemas import LANDED_KINDS, TREND_REGIONS
 from searchlens.session import checkpointed, run_concurrently, run_dir
 from searchlens.sources import raw_zone
 from searchlens.sources.fs import exists
+from searchlens.sources.landing_csv import read_landing_csv
 from searchlens.sources.tables import read_table, small_side
 
 # List labels a related row may carry: the two real ones and the old misspelling.
@@ -61,6 +68,22 @@ def land_related_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _land_job(spark, tables_dir, "related_topics")
 
 
+def land_landing_files(spark: SparkSession, landing_dir: str, zone_dir: str,
+                       day: int | None = None, from_file: bool = False) -> dict[str, list[int]]:
+    """Land the ';'-separated landing files of all kinds (or of one fetched day).
+
+    Each kind's files are read with its declared schema and merged into
+    ``zone_dir/<table>``; the kinds land side by side.  Returns the days
+    rewritten per kind.  ``from_file``: see `sources.landing_csv.read_landing_csv`.
+    """
+    def land_files(kind: str) -> tuple[str, list[int]]:
+        table, schema, _ = LANDED_KINDS[kind]
+        rows = read_landing_csv(spark, landing_dir, kind, day, from_file=from_file)
+        return kind, raw_zone.land(spark, rows, f"{zone_dir.rstrip('/')}/{table}", schema)
+
+    return dict(run_concurrently(land_files, list(LANDED_KINDS)))
+
+
 # --- validation --------------------------------------------------------------------------
 
 def _blank(c: Column) -> Column:
@@ -367,3 +390,21 @@ SELECT date, hl, search_term, geoCode, geoName, value, source_file, loaded_at FR
   FROM trend_regions)
 WHERE n = 1
 """
+
+
+def main(argv: list[str]) -> int:
+    from searchlens.session import build_session
+    args = [a for a in argv if not a.startswith("--")]
+    if len(args) not in (2, 3):
+        print(__doc__, file=sys.stderr)
+        return 2
+    spark = build_session("searchlens-landing")
+    day = int(args[2]) if len(args) == 3 else None
+    landed = land_landing_files(spark, args[0], args[1], day, from_file="--from-file" in argv)
+    for kind, days in landed.items():
+        print(f"{kind}: {len(days)} day(s) rewritten")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main(sys.argv[1:]))

@@ -64,3 +64,49 @@ def test_series_and_spine(spark):
         dt.date(2018, 1, 31), dt.date(2018, 2, 28), dt.date(2018, 3, 31)]
     with pytest.raises(ValueError):
         date_spine(spark, "day", dt.date(2018, 1, 2), dt.date(2018, 1, 2))
+
+
+def _write_fetcher_files(rows_df, folder, with_file_columns):
+    """Write one ';'-CSV per landing file, named as the fetcher names them, dated by loaded_at."""
+    import os
+    pdf = rows_df.toPandas()
+    pdf["value"] = pdf["value"].astype("Int64")
+    for (name, landed), part in pdf.groupby(["source_file", "loaded_at"]):
+        out = part if with_file_columns else part.drop(columns=["source_file", "loaded_at"])
+        path = folder / name
+        out.to_csv(path, sep=";", index=False)
+        stamp = landed.to_pydatetime().replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (stamp, stamp))
+
+
+def test_land_landing_files_of_one_day(spark, sf_dir, tmp_path):
+    from searchlens.plans.landing import land_landing_files
+    from searchlens.operators.ranking import current_landings
+    from searchlens.sources import raw_zone
+    day = 20240315
+    rows = read_table(spark, sf_dir, "trend_regions").filter(F.col("date") == day)
+    # Only the latest landing of each file is kept as a file (files are replaced on disk).
+    current = current_landings(rows)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _write_fetcher_files(current, landing, with_file_columns=True)
+    days = land_landing_files(spark, str(landing), str(tmp_path / "raw"), day=day)
+    assert days["trends"] == [day] and days["related_queries"] == []
+    got = raw_zone.read_zone(spark, str(tmp_path / "raw" / "trend_regions"), TREND_REGIONS)
+    assert_same(rows_of(got), rows_of(current), "csv day landed")
+
+
+def test_landing_file_name_and_time_fill_missing_columns(spark, sf_dir, tmp_path):
+    day = 20240315
+    rows = read_table(spark, sf_dir, "trend_regions").filter(F.col("date") == day)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _write_fetcher_files(rows, landing, with_file_columns=False)
+    got = read_landing_csv(spark, str(landing), "trends", day=day, from_file=True)
+    assert got.columns == list(TREND_REGIONS.fieldNames())
+    # Modification times keep milliseconds, so compare landing times at that precision.
+    ms = F.date_trunc("millisecond", F.col("loaded_at").cast("timestamp")).cast("timestamp_ntz")
+    keys = ["source_file", "geoCode", "value"]
+    expected = rows.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+    want = rows.join(expected, ["source_file", "loaded_at"]).select(*keys, ms.alias("t"))
+    assert_same(rows_of(got.select(*keys, ms.alias("t"))), rows_of(want.distinct()), "from file")
