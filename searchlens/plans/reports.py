@@ -38,6 +38,8 @@ MAX_LIST_SLOTS = 25
 PROMOTION_DAYS = 7
 # Last day of the tracked span; open tracking periods run to it.
 SPAN_END = dt.date(2024, 12, 31)
+# Growth (percent) from which a rising query counts as a breakout.
+BREAKOUT_GROWTH = 5000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy parameter of the quantile sketch (relative rank error 1/accuracy).
@@ -237,6 +239,21 @@ def rising_query_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         stage_related_queries(read_table(spark, tables_dir, "related_queries")))
 
 
+def breakout_queries(staged_queries: DataFrame, threshold: int = BREAKOUT_GROWTH) -> DataFrame:
+    """Rising queries whose growth reached ``threshold`` percent, per market, term and month."""
+    return (staged_queries.filter((F.col("results_type") == RISING)
+                                  & (F.col("value") >= threshold))
+            .groupBy("geo", "search_term", "query", month_start("date").alias("month"))
+            .agg(F.min("date").alias("first_day"), F.count_distinct("date").alias("days"),
+                 F.max("value").alias("best_value"), F.min("rank").alias("best_rank")))
+
+
+def breakout_queries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breakout rising queries per market, term and month: first day, days, best growth."""
+    return breakout_queries(
+        stage_related_queries(read_table(spark, tables_dir, "related_queries")))
+
+
 def list_length_profile(related_queries: DataFrame, slots: int = MAX_LIST_SLOTS) -> DataFrame:
     """For slots 1..n, how many lists (file, list type) reach that length; zeros included.
 
@@ -618,3 +635,11 @@ SELECT e.term_id, e.geo, date_trunc('month', e.day)::DATE AS month, count(*) AS
 FROM e LEFT JOIN r ON r.term_id = e.term_id AND r.day = e.day
 GROUP BY ALL
 """
+
+BREAKOUT_QUERIES_SQL = f"""
+WITH s AS ({STG_QUERIES_SQL})
+SELECT geo, search_term, query, date_trunc('month', date)::DATE AS month,
+       min(date) AS first_day, count(DISTINCT date) AS days, max(value) AS best_value,
+       min(rank) AS best_rank
+FROM s WHERE results_type = 'rising' AND value >= 5000 GROUP BY ALL
+"""

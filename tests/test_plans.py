@@ -16,6 +16,7 @@ PURE_JOBS = [
     reports.fetch_reliability_monthly_job, reports.fetch_run_outcomes_job,
     reports.missing_fetch_days_job, reports.landing_lateness_job,
     reports.top_k_per_group_job, reports.fetch_coverage_monthly_job,
+    reports.breakout_queries_job,
     reports.approx_distinct_queries_monthly_job, reports.approx_interest_quantiles_job,
     columns.string_columns_job, columns.surrogate_key_job, columns.cast_columns_job,
     columns.calendar_columns_job, columns.datediff_boundaries_job,

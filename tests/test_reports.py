@@ -36,6 +36,7 @@ CASES = [
     ("top_k_per_group", reports.top_k_per_group_job, reports.TOP_K_PER_GROUP_SQL),
     ("fetch_coverage_monthly", reports.fetch_coverage_monthly_job,
      reports.FETCH_COVERAGE_MONTHLY_SQL),
+    ("breakout_queries", reports.breakout_queries_job, reports.BREAKOUT_QUERIES_SQL),
 ]
 
 
