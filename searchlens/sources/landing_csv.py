@@ -10,9 +10,8 @@ with microseconds.
 
 from __future__ import annotations
 
-import logging
-
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
