@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchlens.llm.text_arrays import BYTE_CLASS, LOWER, WORD, mixed, text_groups
 
@@ -122,7 +123,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                   [*(batch.schema.names[i] for i in kept), "lang_pred", "score"])
 
     out = docs.drop("lang_pred", "score")
-    schema = out.schema.add("lang_pred", "string").add("score", "double")
+    schema = T.StructType(list(out.schema.fields)).add("lang_pred", "string").add("score", "double")
     return out.withColumn("_has_letter", has_letter(F.col("text"))).mapInArrow(scored, schema)
 
 

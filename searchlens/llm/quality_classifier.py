@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchlens.llm.text_arrays import hashed_tokens, mixed, text_groups
 
@@ -78,7 +79,7 @@ def with_keys(docs: DataFrame, log_ratio: np.ndarray, seed: int) -> DataFrame:
                                   [*names, "log_weight", "draw_key"])
 
     docs = docs.drop("log_weight", "draw_key")
-    schema = docs.schema.add("log_weight", "double").add("draw_key", "long")
+    schema = T.StructType(list(docs.schema.fields)).add("log_weight", "double").add("draw_key", "long")
     noise = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12)
     return docs.withColumn("_noise", noise).mapInArrow(weighed, schema)
 
