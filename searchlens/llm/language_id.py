@@ -82,16 +82,19 @@ def train(examples: DataFrame, per_language: int = 1000, landmarks: int = 400, r
 
     sample = usable.select(rank.alias("rank"), "lang", "text").filter(F.col("rank") < share).mapInArrow(
         packed, "rank double, lang string, found binary").toPandas().sort_values(["rank", "lang"])
-    found = _unit(np.unpackbits(np.frombuffer(b"".join(sample["found"]), np.uint8).reshape(len(sample), -1), axis=1))
+    packed_rows = np.frombuffer(b"".join(sample["found"]), np.uint8).reshape(len(sample), -1)
+    marks = _unit(np.unpackbits(packed_rows[:landmarks], axis=1))
+    # Few rows at a time: unpacked, the whole sample would take hundreds of megabytes.
+    kernel = np.concatenate([_unit(np.unpackbits(packed_rows[i:i + ROWS], axis=1)) @ marks.T
+                             for i in range(0, len(packed_rows), ROWS)]).astype(np.float64)
     languages = sorted(counts)
     truth = (sample["lang"].to_numpy()[:, None] == np.array(languages, object)).astype(np.float64)
     # Rows of a frequent language don't outweigh those of a rare one.
     weight = np.sqrt(len(truth) / (len(languages) * np.maximum(truth.sum(axis=0), 1)))[truth.argmax(axis=1)][:, None]
-    kernel = (found @ found[:landmarks].T).astype(np.float64)
     inner = kernel[:landmarks]
     left = (kernel * weight).T @ (kernel * weight) + ridge * len(truth) / 100 * inner + 1e-6 * np.eye(len(inner))
     alpha = np.linalg.solve(left, (kernel * weight).T @ (truth * weight))
-    return LanguageModel(languages, (found[:landmarks].T @ alpha).astype(np.float32))
+    return LanguageModel(languages, marks.T @ alpha.astype(np.float32))
 
 
 def has_letter(text: Column) -> Column:
