@@ -70,6 +70,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", F.size("lines").cast("long").alias("n_lines"),
         (F.length("text") - F.length(F.replace("text", F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"))
+    # Behind a generator, filters on the ledger don't push the whole measurement down with them.
+    measured = measured.select(F.inline(F.array(F.struct(*measured.columns))))
     bits = [F.when(F.expr(fails), 1 << i).otherwise(0).cast("long") for i, fails in enumerate(RULES.values())]
     return measured.withColumn("failed", sum(bits[1:], bits[0]))
 
