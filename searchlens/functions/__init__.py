@@ -3,7 +3,6 @@
 from searchlens.functions.dates import (
     add_units,
     boundaries_crossed,
-    day_as_int,
     month_start,
     parse_day,
     period_end,
@@ -11,7 +10,7 @@ from searchlens.functions.dates import (
     unit_index,
     week_start,
 )
-from searchlens.functions.keys import bool_to_text, hash_text, safe_cast, surrogate_key
+from searchlens.functions.keys import bool_to_text, surrogate_key
 from searchlens.functions.numeric import haversine, safe_add, width_bucket
 from searchlens.functions.text import (
     first_word,
@@ -23,8 +22,8 @@ from searchlens.functions.text import (
 )
 
 __all__ = [
-    "add_units", "bool_to_text", "boundaries_crossed", "day_as_int", "first_word",
-    "hash_text", "haversine", "month_start", "normalize_text", "parse_day", "period_end",
-    "safe_add", "safe_cast", "start_of", "surrogate_key", "trim_lower", "unit_index",
+    "add_units", "bool_to_text", "boundaries_crossed", "first_word",
+    "haversine", "month_start", "normalize_text", "parse_day", "period_end",
+    "safe_add", "start_of", "surrogate_key", "trim_lower", "unit_index",
     "url_host", "url_parameter", "url_path", "week_start", "width_bucket",
 ]

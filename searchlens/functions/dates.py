@@ -41,12 +41,6 @@ def parse_day(c) -> Column:
     return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
-def day_as_int(c) -> Column:
-    """A date as its ``yyyyMMdd`` integer."""
-    d = col(c)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("long")
-
-
 def month_start(c) -> Column:
     """First day of the calendar month, as a date."""
     return F.trunc(col(c), "month")

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from searchlens.functions.util import col
 
 
-def hash_text(c) -> Column:
-    """Lower-case hex MD5 of the value's text."""
-    return F.md5(col(c).cast("string"))
-
-
 def surrogate_key(*cols) -> Column:
     """MD5 of the fields' text joined by '-', each NULL replaced by ''.
 
@@ -26,11 +21,6 @@ def surrogate_key(*cols) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
-def safe_cast(c, data_type: str) -> Column:
-    """Cast that yields NULL instead of failing."""
-    return col(c).try_cast(data_type)
-
-
 def bool_to_text(c) -> Column:
     """'true', 'false' or NULL."""
     return col(c).cast("boolean").cast("string")

@@ -68,5 +68,7 @@ def url_path(c) -> Column:
 
 def url_parameter(c, name: str) -> Column:
     """Text after the first ``name=`` up to the next '&'; NULL when absent or empty."""
-    value = F.split_part(F.split_part(col(c), F.lit(name + "="), F.lit(2)), F.lit("&"), F.lit(1))
-    return F.nullif(value, F.lit(""))
+    url, key = col(c), f"{name}="
+    found = F.instr(url, key)
+    rest = F.when(found > 0, F.right(url, F.length(url) - found - len(key) + 1))
+    return F.nullif(F.substring_index(rest, "&", 1), F.lit(""))

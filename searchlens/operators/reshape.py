@@ -8,15 +8,12 @@ per column, and `pivot` computes every conditional aggregate in one
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Most distinct values `distinct_values` will hand back for a dynamic pivot.
-MAX_PIVOT_VALUES = 1_000
 
 
 def _lower_set(names: Sequence[str]) -> set[str]:
@@ -56,18 +53,12 @@ def unpivot(df: DataFrame, exclude: Sequence[str] = (), remove: Sequence[str] =
     return cast.unpivot(ids, fields, field_name, value_name)
 
 
-def slug(value: str) -> str:
-    """Column-name form of a value: lower-case, runs of spaces or dashes to '_', a-z0-9_ only."""
-    return re.sub(r"[^a-z0-9_]+", "", re.sub(r"[ -]+", "_", value.lower()))
-
-
 def pivot(df: DataFrame, group_cols: Sequence[str], column: str, values: Sequence,
           agg: str = "sum", cmp: str = "=", then_value=1, else_value=0, prefix: str = "",
-          suffix: str = "", quote_identifiers: bool = True, distinct: bool = False) -> DataFrame:
+          suffix: str = "", distinct: bool = False) -> DataFrame:
     """One conditional aggregate per value: ``agg(CASE WHEN column cmp value THEN then ELSE else)``.
 
-    Columns are named prefix + value + suffix (slugified when
-    ``quote_identifiers`` is false).  Every non-matching row feeds ``else_value``
+    Columns are named prefix + value + suffix.  Every non-matching row feeds ``else_value``
     to the aggregate, so a value absent from a group gives 0 under ``sum``.
     """
     ops = {"=": lambda c, v: c == v, "!=": lambda c, v: c != v, "<>": lambda c, v: c != v,
@@ -76,8 +67,7 @@ def pivot(df: DataFrame, group_cols: Sequence[str], column: str, values: Sequenc
     if cmp not in ops:
         raise ValueError(f"unsupported comparison {cmp!r}")
     fn = {"sum": F.sum, "count": F.count, "avg": F.avg, "min": F.min, "max": F.max}[agg]
-    names = [f"{prefix}{v}{suffix}" if quote_identifiers else slug(f"{prefix}{v}{suffix}")
-             for v in values]
+    names = [f"{prefix}{v}{suffix}" for v in values]
     if len(set(names)) != len(names):
         raise ValueError(f"pivot column names collide: {names}")
     c = F.col(column)
@@ -107,16 +97,3 @@ def column_values(df: DataFrame, column: str, count_name: str = "rows",
     out = (df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
            .orderBy(F.col(count_name).desc(), F.col(column).asc_nulls_last()))
     return out.limit(max_records) if max_records else out
-
-
-def distinct_values(df: DataFrame, column: str, max_values: int = MAX_PIVOT_VALUES,
-                    default: list | None = None) -> list:
-    """The column's distinct values, most frequent first, as a Python list for a pivot.
-
-    Raises when there are more than ``max_values``; returns ``default`` (or [])
-    for an empty frame.
-    """
-    rows = column_values(df, column, max_records=max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
-    return [r[0] for r in rows] if rows else list(default or [])

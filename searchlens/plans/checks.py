@@ -248,19 +248,14 @@ SELECT a.n AS count_our_model, b.n AS count_comparison_model,
 FROM (SELECT count(*) AS n FROM related_topics) a, (SELECT count(*) AS n FROM trend_regions) b
 """
 DQ_MUTUALLY_EXCLUSIVE_RANGES_SQL = """
-WITH r AS (SELECT search_term AS partition_by_col, added_on AS lower_bound,
-                  coalesce(retired_on, DATE '2025-01-01') AS upper_bound FROM tracked_terms),
-w AS (SELECT *,
-        lead(lower_bound) OVER (PARTITION BY partition_by_col
-                                ORDER BY lower_bound, upper_bound) AS next_lower_bound,
-        row_number() OVER (PARTITION BY partition_by_col
-                           ORDER BY lower_bound DESC, upper_bound DESC) = 1 AS is_last_record
-      FROM r),
-c AS (SELECT *, coalesce(lower_bound < upper_bound, false) AS lower_bound_less_than_upper_bound,
-             coalesce(upper_bound <= next_lower_bound, is_last_record, false)
-               AS upper_bound_less_than_or_equal_to_next_lower_bound FROM w)
-SELECT * FROM c WHERE NOT (lower_bound_less_than_upper_bound
-                           AND upper_bound_less_than_or_equal_to_next_lower_bound)
+WITH periods AS (
+  SELECT search_term, added_on, coalesce(retired_on, DATE '2025-01-01') AS ends,
+         row_number() OVER (PARTITION BY search_term ORDER BY added_on, ends) AS place
+  FROM tracked_terms)
+SELECT a.search_term, a.added_on, a.ends, b.added_on, b.place IS NULL, a.added_on < a.ends,
+       b.place IS NULL OR a.ends <= b.added_on
+FROM periods a LEFT JOIN periods b ON b.search_term = a.search_term AND b.place = a.place + 1
+WHERE a.added_on >= a.ends OR a.ends > b.added_on
 """
 DQ_NOT_ACCEPTED_VALUES_SQL = """
 SELECT DISTINCT results_type AS value_field FROM related_topics

@@ -29,8 +29,6 @@ BOUNDARY_UNITS = (("second", "seconds"), ("minute", "minutes"), ("hour", "hours"
 TOPIC_LABELS = (("top", "top_rows"), ("rising", "rising_rows"), ("risig", "risig_rows"))
 # Explore-link parameters split out by `url_columns`.
 URL_PARAMETERS = (("q", "param_q"), ("geo", "param_geo"), ("hl", "param_hl"))
-# The most markets whose home coordinates are inlined into a distance job.
-MAX_HOMES = 10_000
 
 
 def string_columns(related_queries: DataFrame) -> DataFrame:
@@ -130,24 +128,12 @@ def width_bucket_histogram_job(spark: SparkSession, tables_dir: str) -> DataFram
 def home_distances(markets: DataFrame, countries: DataFrame) -> DataFrame:
     """Distance in km from each market's home country to every country.
 
-    The homes (one per market, a configuration table) are checked to be few,
-    inlined as a literal array and exploded per country row, so the work is
-    spread over the country rows and nothing is joined pairwise.
+    Every pair is wanted, of two reference tables whose size doesn't grow with the landed data.
     """
-    homes = (markets.join(countries, markets["geo"] == countries["geo_code"])
-             .select(markets["geo"], countries["lat"], countries["lon"]).limit(MAX_HOMES + 1)
-             .collect())
-    if len(homes) > MAX_HOMES:
-        raise ValueError(f"more than {MAX_HOMES} markets; join the tables instead")
-    if not homes:
-        return countries.select(F.lit(None).cast("string").alias("geo"), "geo_code",
-                                F.lit(None).cast("double").alias("distance_km")).limit(0)
-    home_structs = F.array(*[F.struct(F.lit(h.geo).alias("geo"), F.lit(h.lat).alias("lat"),
-                                      F.lit(h.lon).alias("lon")) for h in homes])
-    pairs = countries.select("geo_code", "lat", "lon", F.explode(home_structs).alias("home"))
-    return pairs.select(F.col("home.geo").alias("geo"), "geo_code",
-                        haversine("home.lat", "home.lon", "lat", "lon", unit="km")
-                        .alias("distance_km"))
+    homes = markets.join(countries, markets["geo"] == countries["geo_code"]).select(
+        markets["geo"], countries["lat"].alias("home_lat"), countries["lon"].alias("home_lon"))
+    return countries.crossJoin(homes).select(
+        "geo", "geo_code", haversine("home_lat", "home_lon", "lat", "lon", unit="km").alias("distance_km"))
 
 
 def haversine_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,8 +249,8 @@ SELECT term_id, explore_url,
          THEN split_part(substr(path_src, strpos(path_src, '/') + 1), '?', 1)
        WHEN strpos(path_src, '?') > 0 THEN ''
        ELSE path_src END AS path,
-  nullif(split_part(split_part(explore_url, 'q=', 2), '&', 1), '') AS param_q,
-  nullif(split_part(split_part(explore_url, 'geo=', 2), '&', 1), '') AS param_geo,
-  nullif(split_part(split_part(explore_url, 'hl=', 2), '&', 1), '') AS param_hl
+  nullif(regexp_extract(explore_url, '^(?s:.*?)q=([^&]*)', 1), '') AS param_q,
+  nullif(regexp_extract(explore_url, '^(?s:.*?)geo=([^&]*)', 1), '') AS param_geo,
+  nullif(regexp_extract(explore_url, '^(?s:.*?)hl=([^&]*)', 1), '') AS param_hl
 FROM s
 """

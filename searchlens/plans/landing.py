@@ -24,7 +24,7 @@ from searchlens.session import checkpointed, run_concurrently, run_dir
 from searchlens.sources import raw_zone
 from searchlens.sources.fs import exists
 from searchlens.sources.landing_csv import read_landing_csv
-from searchlens.sources.tables import read_table, small_side
+from searchlens.sources.tables import read_table
 
 # List labels a related row may carry: the two real ones and the old misspelling.
 KNOWN_LABELS = ("top", "rising", "risig")
@@ -94,9 +94,7 @@ def failure_reasons(rows: DataFrame, kind: str, known_markets: DataFrame) -> Dat
     """Rows of one kind with ``reasons``: the array of rules each row fails."""
     _, _, item = LANDED_KINDS[kind]
     market_col = "hl" if kind == "trends" else "geo"
-    # The market list is configuration (one row per market), so broadcasting it is bounded.
-    known = F.broadcast(known_markets.select(F.col(market_col).alias("__market"),
-                                             F.lit(True).alias("__known")).distinct())
+    known = known_markets.select(F.col(market_col).alias("__market"), F.lit(True).alias("__known")).distinct()
     value = F.col("value")
     if kind == "trends":
         too_high = value > 100
@@ -165,7 +163,7 @@ def validate_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "validate_landing")
     landed = {kind: read_table(spark, tables_dir, table)
               for kind, (table, _, _) in LANDED_KINDS.items()}
-    markets = small_side(read_table(spark, tables_dir, "markets"))
+    markets = read_table(spark, tables_dir, "markets")
     return quarantine_and_land(spark, landed, markets, f"{folder}/quarantine", f"{folder}/raw")
 
 
@@ -237,7 +235,7 @@ def with_market_context(related: DataFrame, markets: DataFrame) -> DataFrame:
 def attach_market_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Related queries labelled with their market's language and default term."""
     return with_market_context(read_table(spark, tables_dir, "related_queries"),
-                               small_side(read_table(spark, tables_dir, "markets")))
+                               read_table(spark, tables_dir, "markets"))
 
 
 # --- upserts -----------------------------------------------------------------------------
@@ -300,7 +298,10 @@ def upsert_in_batches(spark: SparkSession, landings: DataFrame, path: str,
     period = F.trunc(F.to_date("loaded_at"), batch_unit)
     starts = sorted(r[0] for r in todo.select(period.alias("p")).distinct().collect())
     for start in starts:
-        merge_region_interest(spark, todo.filter(period == F.lit(start)), path)
+        first = F.lit(start).cast("timestamp_ntz")
+        batch = todo.filter((F.col("loaded_at") >= first)
+                            & (F.col("loaded_at") < F.timestamp_add(batch_unit.upper(), F.lit(1), first)))
+        merge_region_interest(spark, batch, path)
     return spark.read.schema(TREND_REGIONS).parquet(path).select(*UPSERT_COLUMNS)
 
 

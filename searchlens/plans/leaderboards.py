@@ -31,7 +31,7 @@ from searchlens.plans.staging import (
 from searchlens.schemas import LEADERBOARD_LONG
 from searchlens.session import run_dir
 from searchlens.sources.core_tables import read_core_table, write_core_table
-from searchlens.sources.tables import read_table, small_side
+from searchlens.sources.tables import read_table
 
 TOP_TRENDS_K = 20
 TOP_LIST_K = 10
@@ -175,7 +175,7 @@ def publish_board(spark: SparkSession, name: str, board: DataFrame, path: str) -
 
 
 def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    markets = small_side(read_table(spark, tables_dir, "markets"))
+    markets = read_table(spark, tables_dir, "markets")
     if name.startswith("top_trends"):
         staged = stage_region_interest(read_table(spark, tables_dir, "trend_regions"))
         board = top_trends(staged) if name == "top_trends" else top_trends_hl(staged, markets)

@@ -24,10 +24,11 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from searchlens.functions.dates import wall_clock
 from searchlens.plans.leaderboards import (
@@ -48,7 +49,7 @@ from searchlens.session import run_concurrently, run_dir
 from searchlens.sources import raw_zone
 from searchlens.sources.core_tables import read_core_table, write_core_table
 from searchlens.sources.fs import exists, is_committed, list_subdirs
-from searchlens.sources.tables import read_table, small_side
+from searchlens.sources.tables import read_table
 
 LANDED_TABLES = tuple(table for table, _, _ in LANDED_KINDS.values())
 
@@ -151,7 +152,7 @@ def boards_long(spark: SparkSession, work_dir: str, markets: DataFrame) -> DataF
 
 def publish_all(spark: SparkSession, tables_dir: str, core_dir: str) -> None:
     """Write the six core tables from all landed rows."""
-    markets = small_side(read_table(spark, tables_dir, "markets"))
+    markets = read_table(spark, tables_dir, "markets")
     # Each staged table feeds two boards: keep it for the second write.
     staged = [stage_region_interest(read_table(spark, tables_dir, "trend_regions")).persist(),
               stage_related_queries(read_table(spark, tables_dir, "related_queries")).persist(),
@@ -190,40 +191,34 @@ def publish_core_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_per_month(spark, core_dir)
 
 
-PROGRESS_SCHEMA = StructType([StructField("month", DateType(), False),
-                              StructField("range", StringType(), False)])
-
-
-def _done_months(spark: SparkSession, progress_dir: str, key: str) -> set[dt.date]:
-    done = set()
-    for folder in list_subdirs(spark, progress_dir):
-        path = f"{progress_dir}/{folder}"
-        if is_committed(spark, path):
-            done |= {r.month for r in spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-                     .filter(F.col("range") == key).collect()}
-    return done
+def _open_run(spark: SparkSession, progress_dir: str, months: list[dt.date]) -> tuple[str, set[str]]:
+    """The run to go on with, and the months that it has committed; a new run once the latest is finished."""
+    runs = list_subdirs(spark, progress_dir)
+    if runs:
+        latest = f"{progress_dir}/{runs[-1]}"
+        done = {name for name in list_subdirs(spark, latest) if is_committed(spark, f"{latest}/{name}")}
+        if not done >= {month.isoformat() for month in months}:
+            return latest, done
+    return f"{progress_dir}/run-{len(runs):06d}", set()
 
 
 def backfill(spark: SparkSession, tables_dir: str, work_dir: str, first_day: dt.date,
-             last_day: dt.date) -> DataFrame:
+             last_day: dt.date, max_months: int | None = None) -> DataFrame:
     """Land and publish [first_day, last_day] one month at a time, committing each month.
 
     Months already committed by an earlier, stopped run of the same range are
-    skipped; any month can be redone and gives the same partitions.  Returns
+    skipped. Once a run has finished, the next one starts afresh and takes in what was
+    fetched again. ``max_months`` stops after that many months (to run in steps).  Returns
     the leaderboard rows of the range in the long layout, read from the core tables.
     """
-    markets = small_side(read_table(spark, tables_dir, "markets"))
-    key = f"{first_day.isoformat()}..{last_day.isoformat()}"
-    progress_dir = f"{work_dir}/progress/backfill"
-    done = _done_months(spark, progress_dir, key)
-    for month in month_starts(first_day, last_day):
-        if month in done:
-            continue
+    markets = read_table(spark, tables_dir, "markets")
+    months = list(month_starts(first_day, last_day))
+    run, done = _open_run(spark, f"{work_dir}/progress/backfill-{first_day}-{last_day}", months)
+    for month in [m for m in months if m.isoformat() not in done][:max_months]:
         land_range(spark, tables_dir, work_dir, max(first_day, month),
                    min(last_day, month_end(month)))
         rebuild_months(spark, work_dir, [month], markets)
-        (spark.createDataFrame([(month, key)], PROGRESS_SCHEMA).write.mode("overwrite")
-         .parquet(f"{progress_dir}/{month.isoformat()}"))
+        spark.range(1).write.mode("overwrite").parquet(f"{run}/{month.isoformat()}")
     lo, hi = F.lit(first_day), F.lit(last_day)
     return boards_long(spark, work_dir, markets).filter(F.col("date").between(lo, hi))
 
@@ -241,7 +236,7 @@ def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily(spark: SparkSession, tables_dir: str, work_dir: str, run_day: dt.date) -> DataFrame:
     """The daily run: land ``run_day``'s files, rebuild its month, return its leaderboard rows."""
-    markets = small_side(read_table(spark, tables_dir, "markets"))
+    markets = read_table(spark, tables_dir, "markets")
     land_range(spark, tables_dir, work_dir, run_day, run_day)
     rebuild_months(spark, work_dir, [run_day.replace(day=1)], markets)
     return boards_long(spark, work_dir, markets).filter(F.col("date") == F.lit(run_day))
@@ -276,52 +271,61 @@ def add_period(start: dt.datetime, n: int, period: str) -> dt.datetime:
     return start.replace(year=year, month=month + 1, day=min(start.day, last_day))
 
 
-def _committed_slices(spark: SparkSession, target_dir: str) -> list[str]:
-    return [f"{target_dir}/{name}" for name in list_subdirs(spark, target_dir)
-            if is_committed(spark, f"{target_dir}/{name}")]
+COMPLETE = "complete"
+
+
+def _generation(spark: SparkSession, target_dir: str) -> str:
+    """The folder of slices in force: that of the newest finished full refresh, else the target's own."""
+    refreshed = [name for name in list_subdirs(spark, target_dir) if name.startswith("refresh-")
+                 and is_committed(spark, f"{target_dir}/{name}/{COMPLETE}")]
+    return f"{target_dir}/{refreshed[-1]}" if refreshed else target_dir
+
+
+def _read_slices(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    slices = [f"{folder}/{name}" for name in list_subdirs(spark, folder)
+              if name.startswith("slice=") and is_committed(spark, f"{folder}/{name}")]
+    return spark.read.schema(schema).parquet(*slices) if slices else spark.createDataFrame([], schema)
 
 
 def read_target(spark: SparkSession, target_dir: str, schema: StructType) -> DataFrame:
-    """The committed slices of a target loaded by period."""
-    slices = _committed_slices(spark, target_dir)
-    if not slices:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*slices)
+    """The committed slices of a target loaded by period, since its latest full refresh."""
+    return _read_slices(spark, _generation(spark, target_dir), schema)
 
 
 def insert_by_period_into(spark: SparkSession, source: DataFrame, target_dir: str,
-                          timestamp_field: str, start_date: dt.datetime, stop_date: dt.datetime,
+                          timestamp_field: str, start_date: dt.datetime, stop_date: dt.datetime | None = None,
                           period: str = "week", full_refresh: bool = False,
-                          max_slices: int | None = None) -> list[dict]:
+                          max_slices: int | None = None,
+                          transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[dict]:
     """Append ``source`` to a target one period of ``timestamp_field`` at a time.
 
-    The run starts at the target's latest timestamp (else ``start_date``).
+    The run starts at the target's latest timestamp (else ``start_date``) and goes on to
+    ``stop_date``, by default the current time in UTC.
     Slice i holds rows with start + i periods < ts <= start + (i + 1) periods
     and ts < stop_date - 1 ms; each slice is written to its own folder and
     counts once its write has committed, so a stopped run resumes cleanly and a
-    half-written slice is redone.  ``full_refresh`` starts a new target
-    generation from ``start_date`` (earlier generations are no longer read).
+    half-written slice is redone.  ``transform`` is applied to the rows of each slice and may aggregate
+    them; its result must keep ``timestamp_field``.  ``full_refresh`` loads everything anew from
+    ``start_date``; the old rows stay in force until that load is complete, and then no longer count.
     ``max_slices`` stops after that many slices (to run in steps).
     Returns, per slice, its bounds and the rows inserted.
     """
-    if full_refresh:
-        target_dir = f"{target_dir}/refresh-{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    stop = stop_date - dt.timedelta(milliseconds=1)
-    latest = read_target(spark, target_dir, source.schema).agg(F.max(timestamp_field)).first()[0]
+    folder = f"{target_dir}/refresh-{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S%f}" if full_refresh else _generation(spark, target_dir)
+    stop = (stop_date or dt.datetime.now(dt.UTC).replace(tzinfo=None)) - dt.timedelta(milliseconds=1)
+    latest = _read_slices(spark, folder, transform(source).schema).agg(F.max(timestamp_field)).first()[0]
     start = latest or start_date
     ts = F.col(timestamp_field)
     report, i = [], 0
-    while True:
+    while add_period(start, i, period) < stop and i != max_slices:
         lo, hi = add_period(start, i, period), add_period(start, i + 1, period)
-        if lo >= stop or (max_slices is not None and i >= max_slices):
-            break
-        rows = source.filter((ts > wall_clock(lo)) & (ts <= wall_clock(hi))
-                             & (ts < wall_clock(stop)))
-        path = f"{target_dir}/slice={lo:%Y%m%dT%H%M%S%f}"
+        rows = transform(source.filter((ts > wall_clock(lo)) & (ts <= wall_clock(hi))
+                                       & (ts < wall_clock(stop))))
+        path = f"{folder}/slice={lo:%Y%m%dT%H%M%S%f}"
         rows.write.mode("overwrite").parquet(path)
-        inserted = spark.read.parquet(path).count()
-        report.append({"slice_start": lo, "rows_inserted": inserted})
+        report.append({"slice_start": lo, "rows_inserted": spark.read.parquet(path).count()})
         i += 1
+    if full_refresh and add_period(start, i, period) >= stop:
+        spark.range(1).write.parquet(f"{folder}/{COMPLETE}")
     return report
 
 

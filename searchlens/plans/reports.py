@@ -30,7 +30,7 @@ from searchlens.plans.staging import (
     stage_related_queries,
 )
 from searchlens.session import checkpointed
-from searchlens.sources.tables import read_table, small_side
+from searchlens.sources.tables import read_table
 
 # Length of the longest related-query list the fetcher returns.
 MAX_LIST_SLOTS = 25
@@ -74,7 +74,7 @@ def home_rank_monthly(home_rows: DataFrame) -> DataFrame:
 def home_rank_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each market's own country ranks for its terms, month by month."""
     staged = stage_region_interest(read_table(spark, tables_dir, "trend_regions"))
-    markets = small_side(read_table(spark, tables_dir, "markets"))
+    markets = read_table(spark, tables_dir, "markets")
     return home_rank_monthly(home_country_rows(staged, markets))
 
 
@@ -90,7 +90,7 @@ def term_reach_by_continent(trend_regions: DataFrame, countries: DataFrame) -> D
 def term_reach_by_continent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many countries per continent showed interest in each term over the span."""
     return term_reach_by_continent(read_table(spark, tables_dir, "trend_regions"),
-                                   small_side(read_table(spark, tables_dir, "countries")))
+                                   read_table(spark, tables_dir, "countries"))
 
 
 def approx_interest_quantiles(staged_trends: DataFrame) -> DataFrame:

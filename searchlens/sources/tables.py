@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searchlens.schemas import TABLE_SCHEMAS
 
-# Lookup tables that stay small at every data size (configuration and a
-# country list); anything larger than this many rows is not broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -19,14 +14,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a tables folder with its declared schema (no inference)."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast after checking its size.
-
-    Above ``max_rows`` the frame is returned unmarked and the optimizer (with
-    AQE's runtime statistics) picks a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

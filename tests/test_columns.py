@@ -87,3 +87,10 @@ def test_url_literals(spark):
         "example.com", "", "/com.app/p"]
     assert [one(spark, text.url_parameter(F.lit(s), "id")) for s in
             ("?xid=1&id=2", "?id=7#top", "?id=")] == ["1", "7#top", None]
+
+
+@pytest.mark.parametrize("url,name,value", [
+    ("https://x.org/?q=faq=1&geo=US", "q", "faq=1"), ("https://x.org/?xgeo=DE", "geo", "DE"), ("https://x.org/?q=&geo=US", "q", None),
+    ("https://x.org/", "q", None), (None, "q", None), ("https://x.org/?geo=US", "geo", "US")])
+def test_url_parameter_cases(spark, url, name, value):
+    assert one(spark, text.url_parameter(F.lit(url).cast("string"), name)) == value

@@ -43,12 +43,32 @@ def test_daily_rerun_and_other_days_kept(spark, sf_dir, duck):
     assert_same(rows_of(kept), first, "earlier day of the month survives")
 
 
-def test_backfill_resumes_after_a_stopped_run(spark, sf_dir, duck):
-    work = run_dir(spark, "test-backfill")
-    # A run that stopped after its first month: only March is committed.
-    publish.backfill(spark, sf_dir, work, dt.date(2023, 3, 1), dt.date(2023, 3, 31))
-    out = publish.backfill(spark, sf_dir, work, dt.date(2023, 3, 1), dt.date(2023, 5, 31))
+def test_backfill_resumes_and_reruns(spark, sf_dir, duck, monkeypatch):
+    work, landed = run_dir(spark, "test-backfill"), []
+    land = publish.land_range
+    monkeypatch.setattr(publish, "land_range", lambda *a: (landed.append(a[3].month), land(*a)))
+    whole = (spark, sf_dir, work, dt.date(2023, 3, 1), dt.date(2023, 5, 31))
+    publish.backfill(*whole, max_months=1)
+    out = publish.backfill(*whole)
+    assert landed == [3, 4, 5]  # The month committed before the stop isn't done again.
     assert_same(rows_of(out), duck_rows(duck, publish.BACKFILL_RANGE_SQL), "resumed")
+    publish.backfill(*whole, max_months=1)
+    assert landed == [3, 4, 5, 3]  # After a finished run everything is read anew.
+
+
+def test_full_refresh_replaces_the_target(spark, tmp_path):
+    def rows(*ids):
+        return spark.createDataFrame([(i, dt.datetime(2024, 1, 1 + i % 100)) for i in ids], "id int, at timestamp_ntz")
+
+    def load(source, stop, **options):
+        publish.insert_by_period_into(spark, source, str(tmp_path / "t"), "at", dt.datetime(2024, 1, 1), stop, "day", **options)
+        return sorted(r.id for r in publish.read_target(spark, str(tmp_path / "t"), source.schema).collect())
+
+    stop = dt.datetime(2024, 1, 4)
+    assert load(rows(1, 2), stop) == [1, 2]
+    assert load(rows(101, 102), stop, full_refresh=True, max_slices=1) == [1, 2]
+    assert load(rows(101, 102), stop, full_refresh=True) == [101, 102]
+    assert load(rows(101, 102, 103, 104), dt.datetime(2024, 1, 6), transform=lambda r: r.filter("id <> 103")) == [101, 102, 104]
 
 
 def test_insert_by_period_in_steps_equals_one_run(spark, sf_dir, duck):

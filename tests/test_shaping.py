@@ -50,9 +50,6 @@ def test_pivot_literal_case(spark):
                                "size string, color string")
     out = reshape.pivot(df, ["size"], "color", ["red", "blue"])
     assert sorted(map(tuple, out.collect())) == [("M", 1, 0), ("S", 2, 1)]
-    assert reshape.slug("!Hell0 world-hi") == "hell0_world_hi"
-    with pytest.raises(ValueError):
-        reshape.pivot(df, ["size"], "color", ["a b", "a-b"], quote_identifiers=False)
 
 
 def test_unpivot_keeps_nulls_and_ids(spark):
@@ -75,10 +72,3 @@ def test_union_relations_aligns_and_casts(spark):
     with pytest.raises(ValueError):
         setops.union_relations([("a", a)], include=["id"], exclude=["name"])
     assert setops.like_to_regex("RELATED%") == "^RELATED.*$"
-
-
-def test_distinct_values_cap(spark):
-    df = spark.createDataFrame([(c,) for c in "abcdefggggg"], "field string")
-    assert reshape.distinct_values(df, "field")[0] == "g"
-    with pytest.raises(ValueError):
-        reshape.distinct_values(df, "field", max_values=3)
