@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.util import col
 
 # Units understood by `boundaries_crossed` and `unit_index`.
-UNITS = ("second", "minute", "hour", "day", "week", "month", "quarter", "year")
+UNITS = ("microsecond", "millisecond", "second", "minute", "hour", "day", "week", "month", "quarter", "year")
 
 
 def wall_clock(value: dt.datetime | dt.date) -> Column:
@@ -100,6 +100,10 @@ def unit_index(unit: str, c) -> Column:
     unit = unit.lower()
     ts = col(c)
     day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    if unit == "microsecond":
+        return epoch_micros(ts)
+    if unit == "millisecond":
+        return ((epoch_micros(ts) - F.pmod(epoch_micros(ts), F.lit(1000))) / 1000).cast("long")
     if unit == "day":
         return day
     if unit == "week":

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from searchlens.functions.dates import epoch_micros
+from searchlens.session import checkpointed
 
 DEFAULT_BUCKETS = 64
 QUANTILE_ERROR = 0.001
@@ -82,3 +83,22 @@ def with_global_neighbor(df: DataFrame, order_col: str, out_col: str, direction:
     nulls = (keyed.filter(F.col(order_col).isNull())
              .withColumn(out_col, F.lit(None).cast(df.schema[order_col].dataType)))
     return filled.select(*out_cols).unionByName(nulls.select(*out_cols))
+
+
+def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[Column],
+                    out_col: str = "position") -> DataFrame:
+    """Number each group's rows from 1 in the given order, without one task per group.
+
+    Rows are cut into ranges by group and order, numbered within their range and moved up by the rows
+    of the group in earlier ranges. The cut is kept as a checkpoint, so a retried task sees the same ranges.
+    """
+    part = "__range"
+    cut = checkpointed(df.repartitionByRange(*[F.col(c) for c in group_cols], *order_cols)
+                       .withColumn(part, F.spark_partition_id()))
+    # At most one row per range and group.
+    sizes = cut.groupBy(*group_cols, part).agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.partitionBy(*group_cols).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group_cols, part, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy(*group_cols, part).orderBy(*order_cols))
+    return (cut.withColumn("__n", within).join(offsets, [*group_cols, part])
+            .select(*df.columns, (F.col("__n") + F.col("__before")).alias(out_col)))

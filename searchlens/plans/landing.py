@@ -12,6 +12,7 @@ Command line, landing one fetched day's ';'-separated files into the raw zone
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 import uuid
 
@@ -22,17 +23,17 @@ from searchlens.functions.dates import parse_day, wall_clock
 from searchlens.schemas import LANDED_KINDS, TREND_REGIONS
 from searchlens.session import checkpointed, run_concurrently, run_dir
 from searchlens.sources import raw_zone
-from searchlens.sources.fs import exists
+from searchlens.sources.fs import exists, is_committed, list_subdirs
 from searchlens.sources.landing_csv import read_landing_csv
+from searchlens.sources.landing_text import kind_of_file
 from searchlens.sources.tables import read_table
 
 # List labels a related row may carry: the two real ones and the old misspelling.
 KNOWN_LABELS = ("top", "rising", "risig")
-# File-name suffix of each landed kind.
-KIND_SUFFIX = {"trends": "_trends.csv", "related_queries": "_related_queries.csv",
-               "related_topics": "_related_topics.csv"}
 # Key of the merged region-interest table.
 UPSERT_KEY = ("date", "hl", "search_term", "geoCode")
+# Folder name of a note on merged landings.
+NOTE_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
 # --- raw-zone loads ----------------------------------------------------------------------
@@ -138,10 +139,11 @@ def quarantine_and_land(spark: SparkSession, landed: dict[str, DataFrame], marke
                         quarantine_dir: str, zone_dir: str) -> DataFrame:
     """Write failing rows (with reasons) to quarantine, land the accepted rows; return failures.
 
-    Each kind's rows are checked once (kept, spilling to disk if needed, for
-    the two writes), and the three kinds land concurrently as independent jobs.
+    The failures come from a scan of the checked columns alone, the accepted rows from a second
+    scan; the three kinds land concurrently as independent jobs.  Rows are rejected before the
+    current landing of a file is chosen: where a refetch is rejected whole, the older landing stands.
     """
-    flagged = {kind: failure_reasons(rows, kind, markets).persist()
+    flagged = {kind: failure_reasons(rows, kind, markets)
                for kind, rows in landed.items()}
     failures = _explode_failures(flagged)
     failures.write.mode("overwrite").parquet(quarantine_dir)
@@ -152,12 +154,9 @@ def quarantine_and_land(spark: SparkSession, landed: dict[str, DataFrame], marke
         raw_zone.land(spark, accepted, f"{zone_dir.rstrip('/')}/{table}", schema)
 
     run_concurrently(land_accepted, list(flagged))
-    for frame in flagged.values():
-        frame.unpersist()
     return spark.read.parquet(quarantine_dir).select(*failures.columns)
 
 
-
 def validate_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every failing landed row with its reason; failures quarantined, the rest landed."""
     folder = run_dir(spark, "validate_landing")
@@ -169,14 +168,6 @@ def validate_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- routing a mixed zone ----------------------------------------------------------------
 
-def kind_of_file(name: Column) -> Column:
-    """The landed kind named by a file's suffix, NULL for any other file."""
-    out = F.lit(None).cast("string")
-    for kind, suffix in KIND_SUFFIX.items():
-        out = F.when(name.endswith(suffix), F.lit(kind)).otherwise(out)
-    return out
-
-
 def regroup(spark: SparkSession, mixed: DataFrame, out_dir: str) -> DataFrame:
     """Copy each landing of a mixed zone into ``out_dir/<kind>/`` by file-name suffix.
 
@@ -276,32 +267,24 @@ def _write_by_day(rows: DataFrame, path: str) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
 
 
-def merged_until(spark: SparkSession, path: str):
-    """The latest loaded_at already merged into the table, or None."""
-    if not exists(spark, path):
-        return None
-    return spark.read.schema(TREND_REGIONS).parquet(path).agg(F.max("loaded_at")).first()[0]
-
-
 def upsert_in_batches(spark: SparkSession, landings: DataFrame, path: str,
                       batch_unit: str = "quarter") -> DataFrame:
     """Apply landings in loaded_at order, one ``batch_unit`` of landing time per merge.
 
     ``batch_unit`` is a calendar unit of the landing day: week, month, quarter or year.
 
-    Resumes after the table's latest merged loaded_at, so a stopped run
-    continues where it left off.
+    The latest loaded_at of a batch is noted beside the table once its merge is written, and the next run
+    goes on after it; a batch that stopped half-way is merged again.
     """
-    resume = merged_until(spark, path)
-    todo = (landings if resume is None
-            else landings.filter(F.col("loaded_at") > wall_clock(resume)))
+    notes = f"{path.rstrip('/')}-merged"
+    merged = [dt.datetime.strptime(name, NOTE_FORMAT) for name in list_subdirs(spark, notes)
+              if is_committed(spark, f"{notes}/{name}")]
+    todo = landings.filter(F.col("loaded_at") > wall_clock(max(merged))) if merged else landings
     period = F.trunc(F.to_date("loaded_at"), batch_unit)
-    starts = sorted(r[0] for r in todo.select(period.alias("p")).distinct().collect())
-    for start in starts:
+    for start, last in sorted(todo.groupBy(period.alias("p")).agg(F.max("loaded_at")).collect()):
         first = F.lit(start).cast("timestamp_ntz")
-        batch = todo.filter((F.col("loaded_at") >= first)
-                            & (F.col("loaded_at") < F.timestamp_add(batch_unit.upper(), F.lit(1), first)))
-        merge_region_interest(spark, batch, path)
+        merge_region_interest(spark, todo.filter(F.col("loaded_at").between(first, wall_clock(last))), path)
+        spark.range(1).write.mode("overwrite").parquet(f"{notes}/{last.strftime(NOTE_FORMAT)}")
     return spark.read.schema(TREND_REGIONS).parquet(path).select(*UPSERT_COLUMNS)
 
 

@@ -37,9 +37,12 @@ from searchlens.plans.leaderboards import (
     BOARD_SCHEMAS,
     BOARDS,
     LEADERBOARDS_LONG_SQL,
+    TOP_LIST_K,
+    TOP_TRENDS_K,
     boards_from_staged,
 )
 from searchlens.plans.staging import (
+    RISING,
     stage_region_interest,
     stage_related_queries,
     stage_related_topics,
@@ -107,29 +110,50 @@ def rebuild_months(spark: SparkSession, work_dir: str, months: list[dt.date],
     if not months:
         return
     days = [d for m in months for d in days_between(m, month_end(m))]
-    staged = [stage_region_interest(raw_days(spark, work_dir, "trend_regions", days),
-                                    deduplicated=True).persist(),
-              stage_related_queries(raw_days(spark, work_dir, "related_queries", days),
-                                    deduplicated=True).persist(),
-              stage_related_topics(raw_days(spark, work_dir, "related_topics", days),
-                                   deduplicated=True).persist()]
+    write_boards(*[raw_days(spark, work_dir, table, days)
+                   for table in ("trend_regions", "related_queries", "related_topics")],
+                 markets, f"{work_dir}/core", deduplicated=True)
+
+
+def listed_rows(trends: DataFrame, queries: DataFrame, topics: DataFrame, markets: DataFrame,
+                deduplicated: bool = False) -> list[DataFrame]:
+    """The three staged tables cut down to rows that some leaderboard lists.
+
+    The related lists end at the longest board, which limits each group before it is shuffled.
+    """
+    homes = markets.select(F.col("geo").alias("geoCode"), "hl", F.lit(True).alias("home")).distinct()
+    staged = stage_region_interest(trends, deduplicated)
+    return [staged.join(homes, ["geoCode", "hl"], "left")
+            .filter((F.col("rank") <= TOP_TRENDS_K) | F.col("home")).select(*staged.columns),
+            stage_related_queries(queries, deduplicated).filter(F.col("rank") <= TOP_LIST_K),
+            stage_related_topics(topics, deduplicated=deduplicated).filter(F.col("rank") <= TOP_LIST_K)]
+
+
+def write_boards(trends: DataFrame, queries: DataFrame, topics: DataFrame, markets: DataFrame, core_dir: str,
+                 deduplicated: bool = False, monthly: dict[str, bool] | None = None) -> None:
+    """Write the six leaderboards of landed rows, by month unless ``monthly`` says otherwise of a board."""
+    # Each staged table feeds two boards: keep its listed rows for the second write.
+    staged = [frame.persist() for frame in listed_rows(trends, queries, topics, markets, deduplicated)]
+    # Fill the caches first, so boards written side by side share one computation each.
     run_concurrently(lambda frame: frame.count(), staged)
     boards = boards_from_staged(*staged, markets)
-    run_concurrently(lambda name: write_core_table(boards[name], f"{work_dir}/core/{name}",
-                                                   monthly=True), list(BOARDS))
+    run_concurrently(lambda name: write_core_table(boards[name], f"{core_dir}/{name}",
+                                                   monthly=(monthly or {}).get(name, True)), list(BOARDS))
     for frame in staged:
         frame.unpersist()
 
 
-def read_board(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
-    """One board of the pipeline's store (partitioned by month)."""
+def read_board(spark: SparkSession, work_dir: str, name: str,
+               days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """One board of the pipeline's store (partitioned by month), or its rows of an inclusive range of days."""
     path = f"{work_dir}/core/{name}"
     if not exists(spark, path):
         return spark.createDataFrame([], BOARD_SCHEMAS[name])
-    return read_core_table(spark, path, BOARD_SCHEMAS[name], monthly=True)
+    return read_core_table(spark, path, BOARD_SCHEMAS[name], monthly=True, days=days)
 
 
-def boards_long(spark: SparkSession, work_dir: str, markets: DataFrame) -> DataFrame:
+def boards_long(spark: SparkSession, work_dir: str, markets: DataFrame,
+                days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """The six stored leaderboards in the long layout.
 
     ``top_trends_hl`` stores no language; a home row's language is its
@@ -137,7 +161,7 @@ def boards_long(spark: SparkSession, work_dir: str, markets: DataFrame) -> DataF
     """
     parts = []
     for name in BOARDS:
-        board = read_board(spark, work_dir, name)
+        board = read_board(spark, work_dir, name, days)
         if name == "top_trends_hl":
             board = board.join(markets.select(F.col("geo").alias("geoCode"), "hl"), "geoCode")
         parts.append(board.select(F.lit(name).alias("board"), "date", "hl", "search_term",
@@ -152,21 +176,9 @@ def boards_long(spark: SparkSession, work_dir: str, markets: DataFrame) -> DataF
 
 def publish_all(spark: SparkSession, tables_dir: str, core_dir: str) -> None:
     """Write the six core tables from all landed rows."""
-    markets = read_table(spark, tables_dir, "markets")
-    # Each staged table feeds two boards: keep it for the second write.
-    staged = [stage_region_interest(read_table(spark, tables_dir, "trend_regions")).persist(),
-              stage_related_queries(read_table(spark, tables_dir, "related_queries")).persist(),
-              stage_related_topics(read_table(spark, tables_dir, "related_topics")).persist()]
-    # Fill the caches first, so boards written side by side share one computation each.
-    run_concurrently(lambda frame: frame.count(), staged)
-    boards = boards_from_staged(*staged, markets)
-
-    def write(name: str) -> None:
-        write_core_table(boards[name], f"{core_dir}/{name}", monthly=BOARD_MONTHLY[name])
-
-    run_concurrently(write, list(BOARDS))
-    for frame in staged:
-        frame.unpersist()
+    write_boards(*[read_table(spark, tables_dir, table)
+                   for table in ("trend_regions", "related_queries", "related_topics", "markets")],
+                 core_dir, monthly=BOARD_MONTHLY)
 
 
 def rows_per_month(spark: SparkSession, core_dir: str) -> DataFrame:
@@ -219,8 +231,7 @@ def backfill(spark: SparkSession, tables_dir: str, work_dir: str, first_day: dt.
                    min(last_day, month_end(month)))
         rebuild_months(spark, work_dir, [month], markets)
         spark.range(1).write.mode("overwrite").parquet(f"{run}/{month.isoformat()}")
-    lo, hi = F.lit(first_day), F.lit(last_day)
-    return boards_long(spark, work_dir, markets).filter(F.col("date").between(lo, hi))
+    return boards_long(spark, work_dir, markets, (first_day, last_day))
 
 
 # Range rebuilt by the registered backfill job.
@@ -239,7 +250,7 @@ def daily(spark: SparkSession, tables_dir: str, work_dir: str, run_day: dt.date)
     markets = read_table(spark, tables_dir, "markets")
     land_range(spark, tables_dir, work_dir, run_day, run_day)
     rebuild_months(spark, work_dir, [run_day.replace(day=1)], markets)
-    return boards_long(spark, work_dir, markets).filter(F.col("date") == F.lit(run_day))
+    return boards_long(spark, work_dir, markets, (run_day, run_day))
 
 
 # Day processed by the registered daily job.
@@ -296,15 +307,16 @@ def insert_by_period_into(spark: SparkSession, source: DataFrame, target_dir: st
                           timestamp_field: str, start_date: dt.datetime, stop_date: dt.datetime | None = None,
                           period: str = "week", full_refresh: bool = False,
                           max_slices: int | None = None,
-                          transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[dict]:
+                          transform: Callable[[DataFrame, dt.datetime], DataFrame] = lambda rows, start: rows,
+                          ) -> list[dict]:
     """Append ``source`` to a target one period of ``timestamp_field`` at a time.
 
     The run starts at the target's latest timestamp (else ``start_date``) and goes on to
-    ``stop_date``, by default the current time in UTC.
+    ``stop_date``, by default the current time in UTC; no slice starts after the last row.
     Slice i holds rows with start + i periods < ts <= start + (i + 1) periods
     and ts < stop_date - 1 ms; each slice is written to its own folder and
     counts once its write has committed, so a stopped run resumes cleanly and a
-    half-written slice is redone.  ``transform`` is applied to the rows of each slice and may aggregate
+    half-written slice is redone.  ``transform`` takes the rows of each slice and the slice's start and may aggregate
     them; its result must keep ``timestamp_field``.  ``full_refresh`` loads everything anew from
     ``start_date``; the old rows stay in force until that load is complete, and then no longer count.
     ``max_slices`` stops after that many slices (to run in steps).
@@ -312,19 +324,20 @@ def insert_by_period_into(spark: SparkSession, source: DataFrame, target_dir: st
     """
     folder = f"{target_dir}/refresh-{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S%f}" if full_refresh else _generation(spark, target_dir)
     stop = (stop_date or dt.datetime.now(dt.UTC).replace(tzinfo=None)) - dt.timedelta(milliseconds=1)
-    latest = _read_slices(spark, folder, transform(source).schema).agg(F.max(timestamp_field)).first()[0]
+    latest = _read_slices(spark, folder, transform(source, start_date).schema).agg(F.max(timestamp_field)).first()[0]
     start = latest or start_date
     ts = F.col(timestamp_field)
+    last = source.filter((ts > wall_clock(start)) & (ts < wall_clock(stop))).agg(F.max(ts)).first()[0] or start
     report, i = [], 0
-    while add_period(start, i, period) < stop and i != max_slices:
+    while add_period(start, i, period) < last and i != max_slices:
         lo, hi = add_period(start, i, period), add_period(start, i + 1, period)
         rows = transform(source.filter((ts > wall_clock(lo)) & (ts <= wall_clock(hi))
-                                       & (ts < wall_clock(stop))))
+                                       & (ts < wall_clock(stop))), lo)
         path = f"{folder}/slice={lo:%Y%m%dT%H%M%S%f}"
         rows.write.mode("overwrite").parquet(path)
         report.append({"slice_start": lo, "rows_inserted": spark.read.parquet(path).count()})
         i += 1
-    if full_refresh and add_period(start, i, period) >= stop:
+    if full_refresh and add_period(start, i, period) >= last:
         spark.range(1).write.parquet(f"{folder}/{COMPLETE}")
     return report
 
@@ -337,6 +350,25 @@ def insert_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_target(spark, target, source.schema)
 
 
+DIGEST_START = dt.datetime(2023, 1, 1)
+
+
+def rising_digest(related_queries: DataFrame, period_start: dt.datetime) -> DataFrame:
+    """Days, best growth and latest landing of each rising query of a market's term."""
+    return (related_queries.filter(F.col("results_type") == RISING)
+            .groupBy(wall_clock(period_start).alias("period_start"), "geo", "search_term", "query")
+            .agg(F.count_distinct("date").alias("days"), F.max("value").alias("best_growth"),
+                 F.max("loaded_at").alias("loaded_at")))
+
+
+def load_weekly_rising_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a fresh history of rising queries, one digest per week of landing time, up to now."""
+    target = f"{run_dir(spark, 'weekly_rising_digest')}/target"
+    source = read_table(spark, tables_dir, "related_queries")
+    insert_by_period_into(spark, source, target, "loaded_at", DIGEST_START, transform=rising_digest)
+    return read_target(spark, target, rising_digest(source, DIGEST_START).schema)
+
+
 def main(argv: list[str]) -> int:
     from searchlens.session import build_session
     if len(argv) >= 4 and argv[0] == "daily":
@@ -376,3 +408,10 @@ SELECT * FROM related_queries
 WHERE loaded_at > TIMESTAMP '2023-03-01 00:00:00'
   AND loaded_at < TIMESTAMP '2023-06-01 00:00:00' - INTERVAL 1 MILLISECOND
 """
+LOAD_WEEKLY_RISING_DIGEST_SQL = """
+SELECT TIMESTAMP '2023-01-01' + to_days(CAST(7 * week AS INTEGER)) AS period_start, geo, search_term, query,
+       count(DISTINCT date) AS days, max(value) AS best_growth, max(loaded_at) AS loaded_at
+FROM (SELECT *, (epoch_us(loaded_at) - epoch_us(TIMESTAMP '2023-01-01') - 1) // 604800000000 AS week
+      FROM related_queries WHERE results_type = 'rising' AND loaded_at > TIMESTAMP '2023-01-01')
+GROUP BY week, geo, search_term, query
+"""

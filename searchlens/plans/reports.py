@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.dates import month_start, parse_day
+from searchlens.functions.dates import boundaries_crossed, month_start, parse_day
 from searchlens.functions.text import normalize_text, trim_lower
 from searchlens.operators.generate import date_spine
+from searchlens.operators.ordered import number_in_order
 from searchlens.operators.ranking import current_landings, top_k_per_group
 from searchlens.plans.leaderboards import home_country_rows
 from searchlens.plans.staging import (
@@ -29,6 +30,7 @@ from searchlens.plans.staging import (
     stage_region_interest,
     stage_related_queries,
 )
+from searchlens.schemas import LANDED_KINDS
 from searchlens.session import checkpointed
 from searchlens.sources.tables import read_table
 
@@ -40,6 +42,9 @@ PROMOTION_DAYS = 7
 SPAN_END = dt.date(2024, 12, 31)
 # Growth (percent) from which a rising query counts as a breakout.
 BREAKOUT_GROWTH = 5000
+# Days before a spike that make up its baseline, and how many of them need a value.
+SPIKE_BASE_DAYS = 28
+SPIKE_MIN_HISTORY = 7
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy parameter of the quantile sketch (relative rank error 1/accuracy).
@@ -450,6 +455,91 @@ def missing_fetch_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "fetch_runs"))
 
 
+# --- alerts and filters ------------------------------------------------------------------
+
+def interest_spikes(staged_trends: DataFrame) -> DataFrame:
+    """Days on which a series exceeds twice its average over the days before.
+
+    A series (language, term, country) has one value a day, its highest, so a window holds no
+    more rows than the calendar has days.
+    """
+    series = ["hl", "search_term", "geoCode"]
+    daily = (staged_trends.filter(F.col("value").isNotNull())
+             .groupBy(*series, "date").agg(F.max("value").alias("value")))
+    before = Window.partitionBy(*series).orderBy(F.unix_date("date")).rangeBetween(-SPIKE_BASE_DAYS, -1)
+    return (daily.withColumn("baseline", F.avg("value").over(before))
+            .withColumn("history", F.count("value").over(before))
+            .filter((F.col("history") >= SPIKE_MIN_HISTORY) & (F.col("value") > 2 * F.col("baseline"))))
+
+
+def interest_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jumps of a country's interest in a term above twice its average of the last 28 days."""
+    return interest_spikes(stage_region_interest(read_table(spark, tables_dir, "trend_regions")))
+
+
+def dashboard_filter_lists(staged_trends: DataFrame) -> DataFrame:
+    """Every choice of the language, term and country filters, numbered by interest."""
+    names = ["hl", "search_term", "geoCode"]
+    totals = staged_trends.groupBy(*names).agg(F.coalesce(F.sum("value"), F.lit(0)).alias("interest"))
+    choices = (totals.unpivot("interest", names, "filter", "choice")
+               .groupBy("filter", "choice").agg(F.sum("interest").alias("interest")))
+    return number_in_order(choices, ["filter"], [F.desc("interest"), F.asc("choice")]).select(
+        "filter", "position", "choice", "interest")
+
+
+def dashboard_filter_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's filter choices, those with most interest first."""
+    return dashboard_filter_lists(stage_region_interest(read_table(spark, tables_dir, "trend_regions")))
+
+
+# --- watching the fetcher: files and durations ---------------------------------------------
+
+def reconcile_fetch_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that a successful attempt names but that never landed, and the other way round."""
+    reported = (read_table(spark, tables_dir, "fetch_runs")
+                .filter((F.col("state") == "success") & F.col("source_file").isNotNull())
+                .select("kind", "source_file", F.lit(1).alias("attempt"), F.lit(0).alias("row")))
+    files = reported
+    for kind, (table, _, _) in LANDED_KINDS.items():
+        files = files.unionByName(read_table(spark, tables_dir, table).select(
+            F.lit(kind).alias("kind"), "source_file", F.lit(0).alias("attempt"), F.lit(1).alias("row")))
+    sides = files.groupBy("kind", "source_file").agg(F.sum("attempt").alias("attempts"),
+                                                     F.sum("row").alias("landed_rows"))
+    issue = (F.when(F.col("landed_rows") == 0, "nothing_landed")
+             .when(F.col("attempts") == 0, "not_reported"))
+    return (sides.withColumn("issue", issue).filter(F.col("issue").isNotNull())
+            .select("kind", "source_file", "issue", "attempts", "landed_rows"))
+
+
+def fetch_duration_monthly(fetch_runs: DataFrame) -> DataFrame:
+    """Exact median, 95th percentile and longest duration of finished attempts, with their total.
+
+    Attempts are first counted per duration, so a busy market's month shrinks to its distinct
+    milliseconds before it is ordered.
+    """
+    group = ["geo", "kind", "month"]
+    counts = (fetch_runs.filter(F.col("ended_at").isNotNull())
+              .groupBy("geo", "kind", month_start("started_at").alias("month"),
+                       boundaries_crossed("millisecond", "started_at", "ended_at").alias("ms"))
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.sum(boundaries_crossed("microsecond", "started_at", "ended_at")).alias("us")))
+    of_group = Window.partitionBy(*group)
+    ranked = (counts.withColumn("upto", F.sum("n").over(of_group.orderBy("ms")))
+              .withColumn("total", F.sum("n").over(of_group)))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("ms")))
+
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("finished"), percentile(50).alias("median_ms"), percentile(95).alias("p95_ms"),
+        F.max("ms").alias("longest_ms"), F.sum("us").alias("busy_us"))
+
+
+def fetch_duration_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long fetches take per market, kind and month."""
+    return fetch_duration_monthly(read_table(spark, tables_dir, "fetch_runs"))
+
+
 # --- reference SQL (DuckDB) over the landed tables ---------------------------------------
 
 COUNTRY_INTEREST_MONTHLY_SQL = f"""
@@ -643,3 +733,40 @@ SELECT geo, search_term, query, date_trunc('month', date)::DATE AS month,
        min(rank) AS best_rank
 FROM s WHERE results_type = 'rising' AND value >= 5000 GROUP BY ALL
 """
+
+INTEREST_SPIKES_SQL = f"""
+WITH daily AS (SELECT hl, search_term, geoCode, date, max(value) AS value FROM ({STG_TRENDS_SQL})
+               WHERE value IS NOT NULL GROUP BY ALL)
+SELECT d.hl, d.search_term, d.geoCode, d.date, d.value, avg(b.value) AS baseline, count(*) AS history
+FROM daily d JOIN daily b ON b.hl = d.hl AND b.search_term = d.search_term AND b.geoCode = d.geoCode
+  AND b.date BETWEEN d.date - 28 AND d.date - 1
+GROUP BY d.hl, d.search_term, d.geoCode, d.date, d.value
+HAVING count(*) >= 7 AND d.value > 2 * avg(b.value)
+"""
+DASHBOARD_FILTER_LISTS_SQL = f"""
+WITH s AS ({STG_TRENDS_SQL}), choices AS (
+  SELECT 'hl' AS filter, hl AS choice, value FROM s
+  UNION ALL SELECT 'search_term', search_term, value FROM s
+  UNION ALL SELECT 'geoCode', geoCode, value FROM s)
+SELECT filter, row_number() OVER (PARTITION BY filter ORDER BY interest DESC, choice), choice, interest
+FROM (SELECT filter, choice, coalesce(sum(value), 0)::BIGINT AS interest FROM choices GROUP BY ALL)
+"""
+RECONCILE_FETCH_LANDING_SQL = """
+WITH reported AS (SELECT kind, source_file, count(*) AS attempts FROM fetch_runs
+                  WHERE state = 'success' AND source_file IS NOT NULL GROUP BY ALL),
+landed AS (SELECT kind, source_file, count(*) AS n FROM (
+  SELECT 'trends' AS kind, source_file FROM trend_regions
+  UNION ALL SELECT 'related_queries', source_file FROM related_queries
+  UNION ALL SELECT 'related_topics', source_file FROM related_topics) GROUP BY ALL)
+SELECT kind, source_file, CASE WHEN n IS NULL THEN 'nothing_landed' ELSE 'not_reported' END,
+       coalesce(attempts, 0), coalesce(n, 0)
+FROM reported FULL JOIN landed USING (kind, source_file) WHERE n IS NULL OR attempts IS NULL
+"""
+FETCH_DURATION_MONTHLY_SQL = """
+WITH d AS (SELECT geo, kind, date_trunc('month', started_at)::DATE AS month,
+                  epoch_us(ended_at) // 1000 - epoch_us(started_at) // 1000 AS ms, epoch_us(ended_at) - epoch_us(started_at) AS us
+           FROM fetch_runs WHERE ended_at IS NOT NULL)
+SELECT geo, kind, month, count(*), list_sort(list(ms))[(count(*) + 1) // 2],
+       list_sort(list(ms))[(95 * count(*) + 99) // 100], max(ms), sum(us)::BIGINT
+FROM d GROUP BY ALL
+"""

@@ -93,6 +93,13 @@ FETCH_RUNS = _struct(
     ("source_file", StringType()),
 )
 
+# Raw landing files: one row per landed file, with its whole text.
+LANDING_FILES = _struct(
+    ("source_file", StringType()),
+    ("loaded_at", TimestampNTZType()),
+    ("content", StringType()),
+)
+
 # The three landed kinds: table name, schema and the column holding the list item.
 LANDED_KINDS: dict[str, tuple[str, StructType, str]] = {
     "trends": ("trend_regions", TREND_REGIONS, "geoCode"),
@@ -108,6 +115,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "countries": COUNTRIES,
     "tracked_terms": TRACKED_TERMS,
     "fetch_runs": FETCH_RUNS,
+    "landing_files": LANDING_FILES,
 }
 
 # Shape of the long-form leaderboard union shared by backfill, daily and

@@ -8,6 +8,8 @@ Callers therefore always pass whole months.  ``top_trends`` is rebuilt whole.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -31,9 +33,17 @@ def write_core_table(df: DataFrame, path: str, monthly: bool = True) -> None:
 
 
 def read_core_table(spark: SparkSession, path: str, schema: StructType,
-                    monthly: bool = True) -> DataFrame:
-    """Read a leaderboard back with its declared columns, in order."""
+                    monthly: bool = True, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Read a leaderboard back with its declared columns, in order.
+
+    With ``days``, the first and last of a range, a monthly table opens only the months of that range.
+    """
     if monthly:
         full = StructType(list(schema.fields) + [StructField(MONTH_COL, DateType(), True)])
-        return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+        rows = spark.read.schema(full).parquet(path)
+        if days:
+            first, last = days
+            rows = rows.filter(F.col(MONTH_COL).between(F.lit(first.replace(day=1)), F.lit(last))
+                               & F.col("date").between(F.lit(first), F.lit(last)))
+        return rows.select(*schema.fieldNames())
     return spark.read.schema(schema).parquet(path)

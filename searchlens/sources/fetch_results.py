@@ -27,6 +27,16 @@ def shape_region_interest(regions: DataFrame, context: Sequence[str] = ("date",
     return regions.select(*named, *[F.col(c) for c in context])
 
 
+def shape_market_interest(regions: DataFrame, markets: DataFrame) -> DataFrame:
+    """Interest of all markets in the landing layout: the first three columns by position, date, hl.
+
+    ``regions`` also names each row's day (``date``) and market (``geo``); a market missing from
+    ``markets`` keeps its rows without a host language.
+    """
+    shaped = shape_region_interest(regions, ("date", "geo"))
+    return shaped.join(markets.select("geo", "hl"), "geo", "left").select(*REGION_COLUMNS, "date", "hl")
+
+
 def shape_related_results(results: DataFrame, item_col: str, rising_label: str = "rising",
                           context: Sequence[str] = FETCH_CONTEXT) -> DataFrame:
     """Stack each fetch's ``top`` and ``rising`` lists into landing rows.

@@ -68,7 +68,7 @@ def test_full_refresh_replaces_the_target(spark, tmp_path):
     assert load(rows(1, 2), stop) == [1, 2]
     assert load(rows(101, 102), stop, full_refresh=True, max_slices=1) == [1, 2]
     assert load(rows(101, 102), stop, full_refresh=True) == [101, 102]
-    assert load(rows(101, 102, 103, 104), dt.datetime(2024, 1, 6), transform=lambda r: r.filter("id <> 103")) == [101, 102, 104]
+    assert load(rows(101, 102, 103, 104), dt.datetime(2024, 1, 6), transform=lambda r, start: r.filter("id <> 103")) == [101, 102, 104]
 
 
 def test_insert_by_period_in_steps_equals_one_run(spark, sf_dir, duck):

@@ -36,6 +36,10 @@ CASES = [
     ("top_k_per_group", reports.top_k_per_group_job, reports.TOP_K_PER_GROUP_SQL),
     ("fetch_coverage_monthly", reports.fetch_coverage_monthly_job,
      reports.FETCH_COVERAGE_MONTHLY_SQL),
+    ("interest_spikes", reports.interest_spikes_job, reports.INTEREST_SPIKES_SQL),
+    ("dashboard_filter_lists", reports.dashboard_filter_lists_job, reports.DASHBOARD_FILTER_LISTS_SQL),
+    ("reconcile_fetch_landing", reports.reconcile_fetch_landing_job, reports.RECONCILE_FETCH_LANDING_SQL),
+    ("fetch_duration_monthly", reports.fetch_duration_monthly_job, reports.FETCH_DURATION_MONTHLY_SQL),
     ("breakout_queries", reports.breakout_queries_job, reports.BREAKOUT_QUERIES_SQL),
 ]
 
