@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 # A text may be cut before each single space. Not so inside longer runs of white space, or
 # at their end, where the tokenizer looks ahead.
 LONG_SPACE = re.compile(r"[\s\x1c-\x1f\x85᠎​]{2}(?:[\s\x1c-\x1f\x85᠎​]|$)")
+# Letters that the tokenizer always cuts off from what follows.
+LETTERS = re.compile(r"[A-Za-z]++(?=[\x00-\x7f]|\Z)")
 # Words remembered by a worker: about 150 MB. Beyond that it starts afresh.
 MAX_WORDS = 1_000_000
 
@@ -24,20 +26,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Words(dict):
-    """Token ids, as little-endian 32-bit integers, of words that follow a space."""
+    """Token ids, as little-endian 32-bit integers, of words that follow ``lead`` (a space or nothing)."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, lead: str, endings: _Words | None = None):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.lead, self.endings = tokenizer, lead, endings
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # One word to the tokenizer; it writes the space as this letter.
-            ids = [token.id for token in self.tokenizer.model.tokenize("Ġ" + word)]
-        else:
-            ids = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
+        letters = LETTERS.match(word) if self.endings is not None else None
+        if not letters:
+            encoded = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, "<u4").tobytes()
+        elif letters.end() < len(word):
+            # Remembering "and" and "," is enough for "and,": more words fit.
+            return self[letters[0]] + self.endings[word[letters.end():]]
+        else:  # One word to the tokenizer; it writes the space as this letter.
+            encoded = np.array([token.id for token in self.tokenizer.model.tokenize("Ġ" + word)], "<u4").tobytes()
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[word] = encoded = np.array(ids, "<u4").tobytes()
+        self[word] = encoded
         return encoded
 
 
@@ -47,7 +53,7 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.words = _Words(self.tokenizer)
+        self.words = _Words(self.tokenizer, " ", _Words(self.tokenizer, ""))
         split = json.loads(tokenizer_json)
         rule = split.get("pre_tokenizer") or {}
         self.by_word = (rule.get("type") == "ByteLevel" and rule.get("use_regex", True)
