@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 LONG_SPACE = re.compile(r"[\s\x1c-\x1f\x85᠎​]{2}(?:[\s\x1c-\x1f\x85᠎​]|$)")
 # Letters that the tokenizer always cuts off from what follows.
 LETTERS = re.compile(r"[A-Za-z]++(?=[\x00-\x7f]|\Z)")
+MARKS = frozenset(",.;:!?")
 # Words remembered by a worker: about 150 MB. Beyond that it starts afresh.
 MAX_WORDS = 1_000_000
 
@@ -33,14 +35,18 @@ class _Words(dict):
         self.tokenizer, self.lead, self.endings = tokenizer, lead, endings
 
     def __missing__(self, word: str) -> bytes:
+        stem = word[:-1]
+        if self.endings is not None and word[-1:] in MARKS and stem.isascii() and stem.isalpha():
+            # Remembering "and" and "," is enough for "and,": more words fit.
+            return self[stem] + self.endings[word[-1]]
         letters = LETTERS.match(word) if self.endings is not None else None
         if not letters:
             encoded = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, "<u4").tobytes()
         elif letters.end() < len(word):
-            # Remembering "and" and "," is enough for "and,": more words fit.
             return self[letters[0]] + self.endings[word[letters.end():]]
         else:  # One word to the tokenizer; it writes the space as this letter.
-            encoded = np.array([token.id for token in self.tokenizer.model.tokenize("Ġ" + word)], "<u4").tobytes()
+            ids = [token.id for token in self.tokenizer.model.tokenize("Ġ" + word)]
+            encoded = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= MAX_WORDS:
             self.clear()
         self[word] = encoded

@@ -157,10 +157,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     ["doc_id", "part", "inside", "ids"])
 
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
+    # One row for each task that wrote, so small enough to send to all; the ids stay where they are.
     sizes = files.groupBy("part").agg(F.sum("size").alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return files.mapInArrow(decoded, "doc_id long, part int, inside long, ids binary").join(
-        sizes.select("part", before.alias("before")), "part").select(
+        F.broadcast(sizes.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("inside")).alias("start"), "ids")
 
 

@@ -40,7 +40,8 @@ def test_encoder_equals_the_library():
     library = Tokenizer.from_str(content)
     library.encode_special_tokens = True
     encoder = TextEncoder(content)
-    for text in TEXTS:
+    endings = ["and, and. and., don't, I'll. a'", "word\nnext\n more,\nabcé, é. naïve! 7, a1. , ."]
+    for text in [*TEXTS, *endings]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
