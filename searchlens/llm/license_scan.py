@@ -1,43 +1,123 @@
 """Find the licence of every file: from its own text, or else from the nearest licence file above it.
 
-Texts and single lines become sparse TF-IDF vectors and are compared by cosine with
-licence statements.
+Stretches of a text become sparse TF-IDF vectors and are compared by cosine with licence statements
+of the same length. Terms that tell versions and variants apart have to agree.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.text_arrays import LOWER, hashed_tokens, text_groups
 
-# How files state their licence, by SPDX identifier.
-TEMPLATES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "Apache License Version 2.0, January 2004"),
-    "MIT": ("Released under the MIT License.", "The MIT License (MIT)",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International"),
+_GNU = {"GPL": ("General", ("1.0", "2.0", "3.0")), "LGPL": ("Lesser General", ("2.1", "3.0")), "AGPL": ("Affero General", ("3.0",))}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+# What licences are called, by SPDX identifier.
+NAMES: dict[str, tuple[str, ...]] = {
+    "MIT": ("MIT License", "MIT License (MIT)", "MIT"),
+    "ISC": ("ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "BSD 2-Clause Simplified License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "BSD 3-Clause New or Revised License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License Version 2.0, January 2004", "Apache 2.0 License", "Apache-2.0",
+                   "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    **{f"MPL-{v}": (f"Mozilla Public License, version {v}", f"MPL {v}") for v in ("1.1", "2.0")},
+    "LGPL-2.0": ("GNU Library General Public License, version 2", "GNU Lesser General Public License, version 2.0", "LGPL 2.0",
+                 "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    **{f"{short}-{v}": tuple(f"{gnu}{name}" for gnu in ("GNU ", "") for name in (
+        f"{kind} Public License, version {v}", f"{kind} Public License {short} version {v}", f"{short} {v}", f"{short} {v} License")) + (
+        f"GNU {kind} Public License as published by the Free Software Foundation, either version {v} of the License",
+        f"GNU {kind} Public License as published by the Free Software Foundation, version {v}",
+        f"version {v} of the GNU {kind} Public License")
+       for short, (kind, versions) in _GNU.items() for v in versions},
+    **{f"CC-{short}-{v}": (f"CC {short} {v}", f"CC {short} {v} License", f"Creative Commons {name} {v}", f"Creative Commons {name} {v} License",
+                           f"Creative Commons {name} {v} International", f"Creative Commons {name} {v} International License",
+                           f"Creative Commons {name} {v} International Public License")
+       for short, name in _CC.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")},
+}
+# Title lines with the date of the text.
+TITLES: dict[str, str] = {
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989", "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+}
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+        "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. ")
+_AS_IS = "This software is provided by the copyright holders and contributors as is and any express or implied warranties"
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+# Licences that are given by their wording, often without a name.
+WORDINGS: dict[str, str] = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "ISC": f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0BSD": f"{_ISC}. The software is provided as is and the author disclaims all warranties with regard to this software",
+    "BSD-2-Clause": _BSD + _AS_IS,
+    "BSD-3-Clause": _BSD + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                           "derived from this software without specific prior written permission. " + _AS_IS,
 }
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)([.\-_].*)?$"
+# Every statement has one of these.
+HINT = r"(?i)licen[sc]e|gpl|mpl|apache|bsd|under (the )?(terms of the )?mit\b|cc[ -]by|creative\s+commons|permission\s+(is|to)|redistribution\s+and"
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*)")
+WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+# Terms, besides version numbers, that a statement and a text must have alike.
+TELLING = frozenset("under subject lesser library affero nc sa nd noncommercial sharealike noderivatives noderivs simplified revised modified new".split())
+
+
+def _words(text: str) -> list[str]:
+    """Lower-case words and numbers. "Version 3", "v3" and "3.0" are all "3"."""
+    text = re.sub(r"v(?=\d)", " ", text.lower().replace("licence", "license"))
+    return [word[:-2] if word.endswith(".0") else word for word in WORD.findall(text) if word not in ("v", "version")]
+
+
+def _telling(words: list[str]) -> list[str]:
+    return sorted(word for word in words if word in TELLING or word[0].isdigit() and (len(word) == 1 or word[1] == "."))
+
+
+class Statement(NamedTuple):
+    """``words`` that give a licence, found in a text by the word at ``anchor``."""
 
+    license: str
+    words: list[str]
+    anchor: int
+    whole_lines: bool = False
+    telling: list[str] | None = None
 
-def _terms(text: str) -> list[int]:
-    data = LOWER[np.frombuffer(text.encode(), np.uint8)]
-    return hashed_tokens(data, np.array([0, len(data)]))[1].tolist()
 
+def _statements() -> list[Statement]:
+    found = [Statement(name, _words(text), 0) for name, text in WORDINGS.items()]
+    for name, calls in NAMES.items():
+        for call in calls:
+            for lead in ("", "The ", "License: ", "under ", "under the ", "under the terms of the ", "subject to the terms of the "):
+                words = _words(lead + call)
+                found.append(Statement(name, words, len(_words(lead)), not lead.startswith(("under", "subject")), _telling(words)))
+    found += [Statement(name, _words(text), 0, True, _telling(_words(text))) for name, text in TITLES.items()]
+    # A bare word is no title.
+    return [s for s in found if len(s.words) > 1]
 
-def term_weights(files: DataFrame) -> dict[int, float]:
-    """Inverse document frequency of the templates' terms over all files. Bounded by the templates."""
-    known = np.unique(np.array([term for texts in TEMPLATES.values() for text in texts for term in _terms(text)], np.uint64))
+
+STATEMENTS = _statements()
+
+
+def term_weights(files: DataFrame) -> dict[str, float]:
+    """Inverse document frequency of the statements' terms over all files, and of unseen terms under "". Bounded by the statements."""
+    def key(term: str) -> int:
+        data = np.frombuffer(term.encode(), np.uint8)
+        return int(hashed_tokens(data, np.array([0, len(data)]))[1][0])
+
+    keys = {term: key(term) for term in sorted({word for s in STATEMENTS for word in s.words})}
+    known = np.unique(np.array(list(keys.values()), np.uint64))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = np.zeros(len(known), np.int64), 0
@@ -55,54 +135,60 @@ def term_weights(files: DataFrame) -> dict[int, float]:
     rows = files.select("text").mapInArrow(counted, "term long, files long").groupBy("term").agg(F.sum("files").alias("files"))
     counts = {row["term"]: row["files"] for row in rows.collect()}
     total = counts.get(len(known), 0)
-    return {term: 1 + math.log((total + 1) / (counts.get(i, 0) + 1)) for i, term in enumerate(known.tolist())} | {
-        -1: 1 + math.log(total + 1)}
+    weight = {key: 1 + math.log((total + 1) / (counts.get(i, 0) + 1)) for i, key in enumerate(known.tolist())}
+    return {term: weight[key] for term, key in keys.items()} | {"": 1 + math.log(total + 1)}
 
 
 def own_license(files: DataFrame, min_cosine: float = 0.7) -> DataFrame:
-    """``files`` with ``license`` and ``similarity``: the statement most like a line or the whole text.
+    """``files`` with ``license`` and ``similarity``: the statement most like a stretch of the text.
 
-    NULL below ``min_cosine``, and for NULL or empty texts. Terms in no template weigh like unseen
-    ones. Ties go to the first identifier in order. Columns of the two names are replaced.
+    NULL below ``min_cosine``, for NULL or empty texts, and for licences named without their version. An SPDX line
+    counts as it stands, but for "only" and "or later". Of equally similar statements the first in the
+    text counts, then the longest. Columns of the two names are replaced.
     """
     weights = term_weights(files)
-    unseen = weights[-1]
-    vectors = []
-    for name in sorted(TEMPLATES):
-        for text in TEMPLATES[name]:
-            vector = {term: n * weights[term] for term, n in Counter(_terms(text)).items()}
-            vectors.append((name, vector, math.sqrt(sum(w * w for w in vector.values()))))
-    known = np.array(sorted(term for term in weights if term >= 0), np.uint64)
-    # A cosine of min_cosine takes terms that make up that share of the template's own length.
-    shares = np.array([[(vector.get(term, 0) / norm) ** 2 for term in known.tolist()] for _, vector, norm in vectors])
-
-    def best(terms: list[int]) -> tuple[float, str | None]:
-        vector = {term: n * weights.get(term, unseen) for term, n in Counter(terms).items()}
-        norm = math.sqrt(sum(w * w for w in vector.values()))
-        scored = ((sum(w * vector.get(term, 0) for term, w in other.items()) / (norm * size), name) for name, other, size in vectors)
-        return max(scored, key=lambda found: found[0])
+    unseen = weights[""]
+
+    def vector(words: list[str]) -> tuple[dict[str, float], float]:
+        terms = {word: n * weights.get(word, unseen) for word, n in Counter(words).items()}
+        return terms, math.sqrt(sum(w * w for w in terms.values()))
+
+    anchored = defaultdict(lambda: defaultdict(list))
+    for s in STATEMENTS:
+        anchored[s.words[s.anchor]][s.anchor, len(s.words)].append((s, *vector(s.words)))
+    anchored = {word: dict(shapes) for word, shapes in anchored.items()}
+
+    def best(text: str) -> tuple[float | None, str | None]:
+        if stated := SPDX.search(text):
+            return 1.0, re.sub(r"-only\b|-or-later\b|\+", "", stated[1])
+        words, edges = [], {0}
+        for line in text.split("\n"):
+            words += _words(line)
+            edges.add(len(words))
+        top = (min_cosine - 1e-9, 0, 0, None)
+        for at, word in enumerate(words):
+            for (anchor, size), statements in anchored.get(word, {}).items():
+                start, stop = at - anchor, at - anchor + size
+                if start < 0:
+                    continue
+                part = words[start:stop]
+                telling, lines = _telling(part), start in edges and stop in edges
+                terms = None
+                for s, other, norm in statements:
+                    if s.whole_lines and not lines or s.telling is not None and s.telling != telling:
+                        continue
+                    if terms is None:
+                        terms, length = vector(part)
+                    cosine = round(sum(w * terms.get(term, 0) for term, w in other.items()) / (norm * length), 9)
+                    top = max(top, (cosine, -start, size, s.license), key=lambda found: found[:3])
+        return (top[0], top[3]) if top[3] else (None, None)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[float, str | None]] = [(0.0, None)] * len(batch)
-            for first, data, offsets in text_groups(batch.column("text")):
-                text, hashes, starts = hashed_tokens(LOWER[data], offsets)
-                line = np.searchsorted(np.flatnonzero(data == 0x0A), starts) + text
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = np.flatnonzero(known[at] == hashes)
-                for unit in (line, text):
-                    if not len(hit):
-                        continue
-                    reach = np.zeros(int(unit[-1]) + 1, bool)
-                    for share in shares:
-                        reach |= np.bincount(unit[hit], share[at[hit]], minlength=len(reach)) >= min_cosine ** 2 - 1e-9
-                    for number in np.flatnonzero(reach).tolist():
-                        low, high = np.searchsorted(unit, [number, number + 1])
-                        here = first + int(text[low])
-                        score = best(hashes[low:high].tolist())
-                        if score[0] > found[here][0]:
-                            found[here] = score
-            found = [x if x[0] >= min_cosine else (None, None) for x in found]
+            texts = batch.column("text")
+            found: list[tuple[float | None, str | None]] = [(None, None)] * len(batch)
+            for i in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, HINT), False).to_numpy(zero_copy_only=False)).tolist():
+                found[i] = best(texts[i].as_py())
             yield pa.record_batch([*batch.columns, pa.array([name for _, name in found], pa.string()),
                                    pa.array([score for score, _ in found], pa.float64())],
                                   [*batch.schema.names, "license", "similarity"])

@@ -105,3 +105,25 @@ def test_license_scan_inherits_from_the_nearest_folder(spark):
                      6: (None, None), 7: ("MIT", None), 8: (None, None), 9: (None, None)}
     assert license_scan.scan_licenses(files).count() == len(rows)
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
+
+
+def test_license_versions_and_variants(spark):
+    bsd = license_scan.WORDINGS["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd nor")
+    stated = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "under the GNU Lesser General Public License v2.1": "LGPL-2.1",
+        "it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or": "GPL-3.0",
+        "    GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n\n Copyright (C) 1989": "GPL-2.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "This is under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "# Released under the MIT License.": "MIT", "MIT License": "MIT", "The MIT License (MIT)\n\nCopyright": "MIT",
+        "The tool, with all of its parts and many words more, is released under the MIT License, as are its manuals and examples.": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0", "# SPDX-License-Identifier: Zlib": "Zlib",
+        "Copyright 2020\n" + license_scan.WORDINGS["BSD-2-Clause"]: "BSD-2-Clause", "Copyright 2020\n" + bsd: "BSD-3-Clause",
+        "subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        license_scan.WORDINGS["ISC"]: "ISC", "Apache License\nVersion 2.0, January 2004": "Apache-2.0",
+        "They spoke of the MIT License all day.": None, "Kommt mit der Lizenz under the license": None, "A driver's license, version 3.": None,
+    }
+    files = spark.createDataFrame(list(enumerate(stated)), "doc_id long, text string")
+    assert {r.text: r.license for r in license_scan.own_license(files).collect()} == stated
