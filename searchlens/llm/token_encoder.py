@@ -54,13 +54,13 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Gives the same ids as encoding the whole text at once. Names of special tokens are ordinary text."""
+    """Gives the same ids as encoding the whole text at once. A special token's name in a text is that token."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.words = _Words(self.tokenizer, " ", _Words(self.tokenizer, ""))
         split = json.loads(tokenizer_json)
+        self.added = [token["content"] for token in split.get("added_tokens") or ()]
         rule = split.get("pre_tokenizer") or {}
         self.by_word = (rule.get("type") == "ByteLevel" and rule.get("use_regex", True)
                         and not rule.get("add_prefix_space") and not split.get("normalizer"))
@@ -72,7 +72,7 @@ class TextEncoder:
         """Little-endian 32-bit ids of a text (none for NULL)."""
         if not text:
             return b""
-        if not self.by_word or LONG_SPACE.search(text):
+        if not self.by_word or LONG_SPACE.search(text) or any(token in text for token in self.added):
             return self.whole(text)
         first, *rest = text.split(" ")
         return (self.whole(first) if first else b"") + b"".join(map(self.words.__getitem__, rest))

@@ -38,10 +38,11 @@ def test_pieces_equal_the_library(docs):
 def test_encoder_equals_the_library():
     content = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(content)
-    library.encode_special_tokens = True
     encoder = TextEncoder(content)
     endings = ["and, and. and., don't, I'll. a'", "word\nnext\n more,\nabcé, é. naïve! 7, a1. , ."]
-    for text in [*TEXTS, *endings]:
+    special = ["one <|endoftext|>two", "a b<|endoftext|>", "<|endoftext|><|endoftext|> , <|endoftext"]
+    assert encoder.encode("<|endoftext|> is text") == np.array([50256, 318, 2420], "<u4").tobytes()
+    for text in [*TEXTS, *endings, *special]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
