@@ -9,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from searchlens.llm import piece_lattice
 from searchlens.llm.piece_lattice import decode_documents, encode_documents, model_file
 from searchlens.llm.token_counts import commit_batch, count_tokens, deleted, inserted, revised, token_totals
 from searchlens.llm.token_encoder import TextEncoder, tokenizer_file
@@ -35,6 +36,17 @@ def test_pieces_equal_the_library(docs):
     assert encode_documents(docs.limit(0), model).count() == 0
 
 
+def test_blocks_are_bounded_for_any_ids(spark, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "BLOCK_BYTES", 2_000)
+    ids = [*range(400), 10**12, *[None] * 200, *[7] * 200]
+    docs = spark.createDataFrame([(doc, f"text {i:05d}") for i, doc in enumerate(ids)], "doc_id long, text string")
+    coded = encode_documents(docs, model_file()).withColumn("task_group", piece_lattice.text_blocks(docs))
+    sizes = [r["count"] for r in coded.groupBy("task_group").count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) * 10 < 2 * 2_000
+    library = SentencePieceProcessor(model_proto=model_file())
+    assert all(list(r.token_ids) == library.encode(r.text) for r in coded.collect())
+
+
 def test_encoder_equals_the_library():
     content = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(content)
