@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searchlens.llm.language_id import UNKNOWN, identify_language, is_held_out, train
 from searchlens.llm.piece_lattice import encode_documents, model_file
 from searchlens.llm.quality_classifier import resample
-from searchlens.llm.simhash import simhash_near_duplicates
+from searchlens.llm.simhash import one_per_group
 from searchlens.llm.source_mix import mix_sources
 from searchlens.session import run_dir
 
@@ -29,9 +29,8 @@ def select_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    first = simhash_near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row, that with the smallest id, of each group of near-duplicates."""
+    return one_per_group(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

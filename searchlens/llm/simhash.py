@@ -113,6 +113,29 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """One row of ``docs(doc_id, text)`` for each group of near-duplicates, with all its columns.
+
+    That with the smallest id stays; NULL ids come last, and of one id the smallest hash of the text counts.
+    Of rows with equal id and text any one stays.
+    """
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fps = [fingerprint(text.as_py(), shingle_words) for text in batch.column(2)]
+            yield pa.record_batch([*batch.columns[:2], pa.array(fps, pa.int64())], ["id", "text_hash", "fp"])
+
+    text_hash = F.xxhash64("text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), text_hash.alias("text_hash"), F.col("text").cast("string").alias("text")
+                       ).mapInArrow(of_batches, "id long, text_hash long, fp long")
+    distinct = checkpointed(rows.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")).alias("first")))
+    # Fingerprints are the nodes: unlike ids, they are never NULL or shared.
+    groups = connected_components(close_fingerprints(distinct.select(F.col("fp").alias("node"), "fp"), max_distance))
+    chosen = distinct.join(groups, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component_id", "fp")).agg(
+        F.min("first").alias("_row")).select("_row")
+    row = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").cast("long").alias("id"), text_hash.alias("text_hash"))
+    return docs.withColumn("_row", row).join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+
+
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``: 3-word shingles, at most 3 differing bits."""
     return simhash_near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))

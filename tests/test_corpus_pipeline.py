@@ -1,0 +1,18 @@
+"""Stages of the corpus pipeline on small rows."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_one_row_of_each_group_stays(spark):
+    def words(name: str) -> str:
+        return " ".join(f"{name}{i}" for i in range(300))
+
+    rows = [(None, words("a"), "x"), (5, words("b"), "x"), (5, words("b"), "x"), (5, words("b") + " end", "x"), (None, words("b"), "x"),
+            (9, words("c"), "x"), (8, words("c").upper(), "x"), (7, words("d"), "x"), (7, words("e"), "x"),
+            (None, words("f"), "x"), (None, words("f"), "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text[0].lower(), r.doc_id or 0) for r in kept.collect()) == [("a", 0), ("b", 5), ("c", 8), ("d", 7), ("e", 7), ("f", 0)]
