@@ -16,10 +16,17 @@ from searchlens.llm.source_mix import mix_sources
 from searchlens.session import run_dir
 
 
+# Of the share of documents labelled other than good, the part that the quality stage keeps as well. Short texts have weights
+# near 0, where good and other documents meet: without it a quarter or more of the good ones under 20 words go.
+SPARED = 0.2
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that resampling towards good text draws."""
+    """Keep the documents that resampling towards good text draws: the labelled share of good ones, and SPARED of the rest."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return resample(docs, labels).filter("kept").select(docs.columns)
+    good = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
+    keep_share = good + SPARED * (1 - good) if good else None
+    return resample(docs, labels, keep_share).filter("kept").select(docs.columns)
 
 
 def select_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tests.conftest import data_dir
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -16,3 +19,13 @@ def test_one_row_of_each_group_stays(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.text[0].lower(), r.doc_id or 0) for r in kept.collect()) == [("a", 0), ("b", 5), ("c", 8), ("d", 7), ("e", 7), ("f", 0)]
+
+
+def test_short_good_documents_stay(spark):
+    folder = data_dir("sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good = spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 1")
+    short = docs.filter(F.size(F.split("text", " ")) < 20).join(good, "doc_id", "left_semi").select("doc_id")
+    kept = corpus_pipeline.select_quality(spark, docs, folder)
+    assert short.count() > 100 and short.join(kept, "doc_id", "left_anti").count() == 0
+    assert kept.count() < 0.9 * docs.count()
