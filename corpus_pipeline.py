@@ -30,7 +30,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def select_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose text is in one of the languages learned."""
+    """Keep the documents for which a language is found: all but those without letters, whatever the score."""
     model = train(docs.filter(~is_held_out(F.col("doc_id"))))
     return identify_language(docs, model).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
