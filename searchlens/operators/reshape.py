@@ -8,6 +8,7 @@ per column, and `pivot` computes every conditional aggregate in one
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-
 def _lower_set(names: Sequence[str]) -> set[str]:
     return {n.lower() for n in names}
 
@@ -53,13 +53,19 @@ def unpivot(df: DataFrame, exclude: Sequence[str] = (), remove: Sequence[str] =
     return cast.unpivot(ids, fields, field_name, value_name)
 
 
-def pivot(df: DataFrame, group_cols: Sequence[str], column: str, values: Sequence,
+def slug(name: str) -> str:
+    """A name that needs no quotes: lower case, runs of spaces and dashes as one underscore, other signs dropped."""
+    return re.sub(r"[^a-z0-9_]", "", re.sub(r"[ -]+", "_", name.lower()))
+
+
+def pivot(df: DataFrame, group_cols: Sequence[str], column: str | Column, values: Sequence,
           agg: str = "sum", cmp: str = "=", then_value=1, else_value=0, prefix: str = "",
-          suffix: str = "", distinct: bool = False) -> DataFrame:
+          suffix: str = "", distinct: bool = False, quote_identifiers: bool = True) -> DataFrame:
     """One conditional aggregate per value: ``agg(CASE WHEN column cmp value THEN then ELSE else)``.
 
-    Columns are named prefix + value + suffix.  Every non-matching row feeds ``else_value``
-    to the aggregate, so a value absent from a group gives 0 under ``sum``.
+    Columns are named prefix + value + suffix, or by the `slug` of that if ``quote_identifiers`` is
+    false.  Names that Spark can't tell apart, as they are equal or differ only in case, or equal a group column's,
+    raise ValueError.  Every non-matching row feeds ``else_value`` to the aggregate, so a value absent from a group gives 0 under ``sum``.
     """
     ops = {"=": lambda c, v: c == v, "!=": lambda c, v: c != v, "<>": lambda c, v: c != v,
            "<": lambda c, v: c < v, "<=": lambda c, v: c <= v, ">": lambda c, v: c > v,
@@ -68,9 +74,12 @@ def pivot(df: DataFrame, group_cols: Sequence[str], column: str, values: Sequenc
         raise ValueError(f"unsupported comparison {cmp!r}")
     fn = {"sum": F.sum, "count": F.count, "avg": F.avg, "min": F.min, "max": F.max}[agg]
     names = [f"{prefix}{v}{suffix}" for v in values]
-    if len(set(names)) != len(names):
-        raise ValueError(f"pivot column names collide: {names}")
-    c = F.col(column)
+    if not quote_identifiers:
+        names = [slug(name) for name in names]
+    taken = [name.lower() for name in (*group_cols, *names)]
+    if len(set(taken)) != len(taken) or "" in taken:
+        raise ValueError(f"pivot column names are empty or collide: {names}")
+    c = F.col(column) if isinstance(column, str) else column
     aggs = []
     for v, name in zip(values, names):
         cond = F.when(ops[cmp](c, F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value))
@@ -87,13 +96,23 @@ def group_by_ordinal(df: DataFrame, n: int, *aggs: Column) -> DataFrame:
     return df.groupBy(*df.columns[:n]).agg(*aggs)
 
 
-def column_values(df: DataFrame, column: str, count_name: str = "rows",
-                  max_records: int | None = None) -> DataFrame:
-    """Distinct values (NULL included) with their row counts, most frequent first.
+def column_values(df: DataFrame, column: str, count_name: str = "rows", max_records: int | None = None,
+                  order_by: Column | None = None, order_name: str | None = None, descending: bool = True,
+                  default: Sequence | None = None) -> DataFrame:
+    """Distinct values (NULL included), most frequent first, or by another aggregate.
 
-    Ties go to the value ascending, NULL last.  ``max_records`` keeps only the
-    first values of that order.
+    ``order_by`` is any aggregate over a value's rows, such as ``F.max("added_on")``, returned as ``order_name``; without
+    it the row count is, as ``count_name``.  Ties go to the value ascending, NULL last.  ``max_records`` keeps only the
+    first values of that order.  With a ``default``, an empty table gives these values in their order, with a NULL
+    beside them.
     """
-    out = (df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-           .orderBy(F.col(count_name).desc(), F.col(column).asc_nulls_last()))
-    return out.limit(max_records) if max_records else out
+    measure = order_name or count_name
+    ranked = df.groupBy(column).agg((F.count(F.lit(1)) if order_by is None else order_by).alias(measure))
+    if default is not None and df.isEmpty():
+        kind = ranked.schema[column].dataType.simpleString()
+        given = df.sparkSession.createDataFrame(list(enumerate(default)), f"at int, `{column}` {kind}").orderBy("at")
+        ranked = given.select(column, F.lit(None).cast(ranked.schema[measure].dataType).alias(measure))
+    else:
+        order = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()
+        ranked = ranked.orderBy(order, F.col(column).asc_nulls_last())
+    return ranked.limit(max_records) if max_records else ranked

@@ -55,18 +55,17 @@ def apply_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a fresh folder of its own, which is then recorded in the session.
-    The folder is also made the context's checkpoint folder when it has none.
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint folder.  Only a
+    local-mode session without either gets a fresh folder of its own, which the context keeps.
     """
     context = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
         if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="searchlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="searchlens-"))
+        base = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
         context.setCheckpointDir(base)
     return base.rstrip("/")
 

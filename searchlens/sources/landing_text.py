@@ -1,8 +1,7 @@
 """Landing files held as text, one row per landing: splitting, judging and reading their records.
 
 A file is ';'-separated text with a header and one record per line. A field in double
-quotes may hold ';', line feeds and doubled quotes (each pair means one). Only the splitting
-into fields runs in Python, in Arrow batches; headers, numbers and columns are Spark expressions.
+quotes may hold ';', line feeds and doubled quotes (each pair means one). Splitting and judging are Spark expressions.
 A landing is judged alone; the first that applies is its ``reason``, null if it is sound:
 
 * ``empty``: the text is null or has no characters;
@@ -14,11 +13,9 @@ A landing is judged alone; the first that applies is its ``reason``, null if it
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from searchlens.schemas import LANDED_KINDS
 from searchlens.sources.landing_csv import FILE_COLUMNS, SUFFIX
@@ -31,27 +28,23 @@ RECORDS = StructType([StructField("kind", StringType()), *[FIELD_TYPES[name] for
     "source_file", "loaded_at", "geoName", "geoCode", "topic_title", "query", "value", "results_type",
     "date", "geo", "hl", "search_term")]])
 
-# A quoted field up to a separator, or an unquoted one.
-FIELD = re.compile(r'"([^"]*(?:""[^"]*)*)"(?=[;\n]|\Z)|(?!")([^;\n]*)')
-
-
-def split_records(content: str | None) -> list[list[str]] | None:
-    """The fields of each record; an unreadable rest gives a last record without fields."""
-    if content is None:
-        return None
-    records, fields, at = [], [], 0
-    while at <= len(content):
-        field = FIELD.match(content, at)
-        if field is None:
-            return [*records, []]
-        fields.append(field[2] if field[1] is None else field[1].replace('""', '"'))
-        at = field.end() + 1
-        if content[at - 1:at] != ";":
-            records.append(fields)
-            fields = []
-            if at == len(content):
-                break
-    return records
+# A field in quotes, and one without. Possessive groups never go back, so a field may be of any length.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'(?:{QUOTED}(?=[;\n]|\z)|(?!")[^;\n]*+)'
+# A record up to its line feed or the end; each begins where the one before it ended.
+RECORD = rf"\G(?!\z){FIELD}(?:;{FIELD})*+(?:\n|\z)"
+
+
+def split_records(content: Column) -> Column:
+    """The records of a text with their line feeds, as far as it can be read."""
+    return F.regexp_extract_all(content, F.lit(RECORD), F.lit(0))
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of a record, without the quotes around them."""
+    fields = F.regexp_extract_all(F.concat(F.lit(";"), F.regexp_replace(record, r"\n\z", "")), F.lit(f";({QUOTED}|[^;]*+)"), F.lit(1))
+    return F.transform(fields, lambda field: F.when(
+        field.startswith('"'), F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field))
 
 
 def kind_of_file(name: Column) -> Column:
@@ -71,7 +64,7 @@ def _field(record: Column, name: str) -> Column:
 
 
 def _is_bad_number(text: Column) -> Column:
-    whole = text.rlike("^-?[0-9]+$") & text.try_cast("long").isNotNull()
+    whole = text.rlike(r"\A-?[0-9]+\z") & text.try_cast("long").isNotNull()
     return text.isNotNull() & ~whole
 
 
@@ -80,15 +73,15 @@ def judge_landings(files: DataFrame) -> DataFrame:
 
     ``files`` has source_file, loaded_at and content; rows equal in the first two are one landing.
     """
-    # Not deterministic by declaration only, so that a filter on the outcome doesn't split the text again.
-    split = F.udf(split_records, ArrayType(ArrayType(StringType())), useArrow=True).asNondeterministic()
+    texts = split_records(F.col("content"))
     landings = (files.dropDuplicates(["source_file", "loaded_at"])
                 .select(kind_of_file(F.col("source_file")).alias("kind"), "source_file", "loaded_at", "content",
-                        split("content").alias("all")))
+                        F.transform(texts, split_fields).alias("all"),
+                        F.aggregate(texts, F.lit(0), lambda read, text: read + F.length(text)).alias("read")))
     records = F.slice("all", 2, F.greatest(F.size("all"), F.lit(1)))
     reason = (F.when(F.coalesce(F.col("content"), F.lit("")) == "", "empty")
               .when(~F.get("all", F.lit(0)).eqNullSafe(_header()), "bad_header")
-              .when(F.exists(records, lambda r: F.size(r) != F.size(_header())), "bad_record")
+              .when((F.col("read") < F.length("content")) | F.exists(records, lambda r: F.size(r) != F.size(_header())), "bad_record")
               .when(F.exists(records, lambda r: _is_bad_number(_field(r, "value")) | _is_bad_number(_field(r, "date"))),
                     "bad_number"))
     return landings.select("kind", "source_file", "loaded_at", "content", records.alias("records"),

@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -28,10 +27,6 @@ def spark():
                                    "spark.ui.showConsoleProgress": "false",
                                    # Few cores: list partition folders with few tasks.
                                    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="searchlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -8,11 +8,18 @@ import io
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from searchlens.plans import landing_files, publish
 from searchlens.plans.leaderboards import LEADERBOARDS_LONG_SQL
 from searchlens.schemas import LANDED_KINDS, LANDING_FILES, MARKETS
-from searchlens.sources.landing_text import HEADERS, kind_of_file, split_records
+from searchlens.sources.landing_text import (
+    HEADERS,
+    judge_landings,
+    kind_of_file,
+    split_fields,
+    split_records,
+)
 from searchlens.sources.tables import read_table
 from tests.helpers import assert_same, duck_rows, rows_of
 
@@ -25,13 +32,22 @@ def files(spark, *rows):
     return spark.createDataFrame(list(rows), LANDING_FILES)
 
 
-@pytest.mark.parametrize("text,records", [
-    ("", [[""]]), ("a;b\n", [["a", "b"]]), ("a;\n\nb", [["a", ""], [""], ["b"]]), ("a;", [["a", ""]]),
-    ('"x;""y""\n"; z\r', [['x;"y"\n', " z\r"]]), ('a\n"b;c\n', [["a"], []]), ('"a"b;c', [[]]), (None, None),
-    ('"' + '""' * 100_000 + '"', [['"' * 100_000]]),
-])
-def test_split_records(text, records):
-    assert split_records(text) == records
+def test_split_records(spark):
+    cases = [
+        ("", []), ("a;b\n", [["a", "b"]]), ("a;\n\nb", [["a", ""], [""], ["b"]]), ("a;", [["a", ""]]), (";a", [["", "a"]]),
+        ('"x;""y""\n"; z\r', [['x;"y"\n', " z\r"]]), ('a"b;c"d\n"";""""\n', [['a"b', 'c"d'], ["", '"']]), (None, None),
+        # What follows can't be read.
+        ('a\n"b;c\n', [["a"]]), ('"a"b;c', []),
+        ('"' + '""' * 100_000 + '"', [['"' * 100_000]]), ("x;" * 50_000, [["x"] * 50_000 + [""]]),
+    ]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "i int, text string")
+    found = frame.select("i", F.transform(split_records(F.col("text")), split_fields)).collect()
+    assert dict(map(tuple, found)) == {i: records for i, (_, records) in enumerate(cases)}
+
+
+def test_reading_landings_runs_no_python(spark):
+    plan = judge_landings(files(spark, ("20250101US_t_trends.csv", FIRST, TRENDS)))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_reason_of_damage(spark, tmp_path):
@@ -39,7 +55,7 @@ def test_reason_of_damage(spark, tmp_path):
         None: [TRENDS, TRENDS + "Namibia;NA;;;en;x\n", TRENDS + "a;b;-1;20250101;en;x"],
         "empty": ["", None], "bad_header": ["\n", "<html>\n", TRENDS.lower(), QUERIES, '"geoName;'],
         "bad_record": [TRENDS + "a;b;1\n", TRENDS + "a;b;1;2;c;d;e\n", TRENDS + '"a;b;1;2;c;d\n', TRENDS + "\n"],
-        "bad_number": [TRENDS + "a;b;x;2;c;d\n", TRENDS + "a;b;1;2.0;c;d\n", TRENDS + "a;b;99999999999999999999;2;c;d\n"],
+        "bad_number": [TRENDS + "a;b;x;2;c;d\n", TRENDS + 'a;b;"5\n";2;c;d\n', TRENDS + 'a;b;5;"2\n";c;d\n', TRENDS + "a;b;1;2.0;c;d\n", TRENDS + "a;b;99999999999999999999;2;c;d\n"],
     }
     named = [(f"20250101US_{i}_{j}_trends.csv", reason, text)
              for i, (reason, texts) in enumerate(cases.items()) for j, text in enumerate(texts)]
