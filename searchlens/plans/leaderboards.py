@@ -30,7 +30,7 @@ from searchlens.plans.staging import (
 )
 from searchlens.schemas import LEADERBOARD_LONG
 from searchlens.session import run_dir
-from searchlens.sources.core_tables import read_core_table, write_core_table
+from searchlens.sources.core_tables import publish_tables, read_core_table
 from searchlens.sources.tables import read_table
 
 TOP_TRENDS_K = 20
@@ -44,7 +44,7 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 _S, _L, _D = StringType(), LongType(), DateType()
 
-# Output columns of each leaderboard, whether it is partitioned by month, and
+# Output columns of each leaderboard, those not partitioned by month, and
 # the column that becomes ``item`` in the long form.
 BOARD_SCHEMAS: dict[str, StructType] = {
     "top_trends": _schema(("date", _D), ("geoCode", _S), ("rank", _L), ("value", _L),
@@ -60,7 +60,7 @@ BOARD_SCHEMAS: dict[str, StructType] = {
     "top_topics_rising": _schema(("date", _D), ("hl", _S), ("search_term", _S),
                                  ("topic_title", _S), ("value", _L), ("rank", _L)),
 }
-BOARD_MONTHLY = {name: name != "top_trends" for name in BOARD_SCHEMAS}
+WHOLE_BOARDS = ("top_trends",)
 BOARD_ITEM = {
     "top_trends": "geoCode", "top_trends_hl": "geoCode",
     "top_queries": "query", "top_queries_rising": "query",
@@ -168,10 +168,10 @@ def leaderboards_long(trend_regions: DataFrame, related_queries: DataFrame,
     return out.select(*LEADERBOARD_LONG.fieldNames())
 
 
-def publish_board(spark: SparkSession, name: str, board: DataFrame, path: str) -> DataFrame:
+def publish_board(spark: SparkSession, name: str, board: DataFrame, store: str) -> DataFrame:
     """Write one leaderboard as a core table and return it read back."""
-    write_core_table(board, path, monthly=BOARD_MONTHLY[name])
-    return read_core_table(spark, path, BOARD_SCHEMAS[name], monthly=BOARD_MONTHLY[name])
+    publish_tables(spark, store, {name: board}, whole=WHOLE_BOARDS)
+    return read_core_table(spark, store, name, BOARD_SCHEMAS[name])
 
 
 def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -185,8 +185,7 @@ def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     else:
         staged = stage_related_topics(read_table(spark, tables_dir, "related_topics"))
         board = (top_topics if name == "top_topics" else top_topics_rising)(staged, markets)
-    path = f"{run_dir(spark, name)}/core/{name}"
-    return publish_board(spark, name, board, path)
+    return publish_board(spark, name, board, f"{run_dir(spark, name)}/core")
 
 
 def top_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,16 +3,15 @@
 The pipeline's stores, all under one work folder:
 
     raw/<table>/date=<yyyyMMdd>/     landed rows (see `sources.raw_zone`)
-    core/<board>/date_month=<d>/     the six leaderboards, each partitioned by month
-    progress/backfill/               months a backfill has committed
+    core/                            the six leaderboards by month, published together (see `sources.core_tables`)
 
 A full publish (`publish_core_monthly`) writes the published layout instead:
 five boards by month and ``top_trends`` as one table rebuilt whole.
 
 A landing file is named after, and holds, one fetched day, so landing a range
 of days lands whole files.  Core months are always rebuilt whole from the raw
-zone, so a rerun of any day or range rewrites the same partitions with the
-same rows; reruns and resumed runs are idempotent.
+zone, so reruns and resumed runs are idempotent.  With the boards, a backfill commits a fingerprint of each day's landed
+rows; a day that still has it needs no work.
 
 Command line (the daily run, or a backfill):
 
@@ -33,12 +32,12 @@ from pyspark.sql.types import StructType
 from searchlens.functions.dates import wall_clock
 from searchlens.plans.leaderboards import (
     BOARD_ITEM,
-    BOARD_MONTHLY,
     BOARD_SCHEMAS,
     BOARDS,
     LEADERBOARDS_LONG_SQL,
     TOP_LIST_K,
     TOP_TRENDS_K,
+    WHOLE_BOARDS,
     boards_from_staged,
 )
 from searchlens.plans.staging import (
@@ -50,9 +49,10 @@ from searchlens.plans.staging import (
 from searchlens.schemas import LANDED_KINDS, LEADERBOARD_LONG, TABLE_SCHEMAS
 from searchlens.session import run_concurrently, run_dir
 from searchlens.sources import raw_zone
-from searchlens.sources.core_tables import read_core_table, write_core_table
-from searchlens.sources.fs import exists, is_committed, list_subdirs
-from searchlens.sources.tables import read_table
+from searchlens.sources.core_tables import publish_tables, read_core_table, read_version
+from searchlens.sources.fs import is_committed, list_subdirs
+from searchlens.sources.tables import read_table, table_path
+from searchlens.sources.time_index import TimeIndexedTable
 
 LANDED_TABLES = tuple(table for table, _, _ in LANDED_KINDS.values())
 
@@ -83,36 +83,45 @@ def days_between(first_day: dt.date, last_day: dt.date) -> list[int]:
 
 # --- stores ------------------------------------------------------------------------------
 
-def land_range(spark: SparkSession, tables_dir: str, work_dir: str, first_day: dt.date,
-               last_day: dt.date) -> None:
-    """Land the files of the three kinds fetched for days in [first_day, last_day]."""
-    lo, hi = as_int(first_day), as_int(last_day)
-
+def land_days(spark: SparkSession, tables_dir: str, work_dir: str, days: list[int]) -> None:
+    """Land the files of the three kinds fetched for ``days``."""
     def land_table(table: str) -> None:
-        rows = read_table(spark, tables_dir, table).filter(F.col("date").between(lo, hi))
+        rows = read_table(spark, tables_dir, table).filter(F.col("date").isin(days))
         raw_zone.land(spark, rows, f"{work_dir}/raw/{table}", TABLE_SCHEMAS[table])
 
     run_concurrently(land_table, list(LANDED_TABLES))
 
 
+def day_fingerprints(spark: SparkSession, tables_dir: str, first_day: dt.date, last_day: dt.date) -> dict[int, str]:
+    """A fingerprint of all landed rows of each day that has any, and of the markets that label them."""
+    def hashed(rows: DataFrame) -> DataFrame:
+        # A sum, so that the order of rows doesn't matter; decimals, as it exceeds 64 bits.
+        return rows.select("date", F.xxhash64(*rows.columns).cast("decimal(20)").alias("hash"))
+
+    landed = [hashed(read_table(spark, tables_dir, table).filter(F.col("date").between(as_int(first_day), as_int(last_day))))
+              for table in LANDED_TABLES]
+    markets = read_table(spark, tables_dir, "markets")
+    known = markets.agg(F.sum(F.xxhash64(*markets.columns).cast("decimal(20)"))).first()[0]
+    days = landed[0].union(landed[1]).union(landed[2]).groupBy("date").agg(F.count("*"), F.sum("hash"))
+    return {day: f"{rows}:{total}:{known}" for day, rows, total in days.collect()}
+
+
 def raw_days(spark: SparkSession, work_dir: str, table: str, days: list[int]) -> DataFrame:
     return raw_zone.read_zone(spark, f"{work_dir}/raw/{table}", TABLE_SCHEMAS[table], days)
 
 
 def rebuild_months(spark: SparkSession, work_dir: str, months: list[dt.date],
-                   markets: DataFrame) -> None:
+                   markets: DataFrame, notes: dict[str, str] | None = None) -> None:
     """Rebuild every leaderboard's rows of ``months`` whole from the raw zone.
 
     In the pipeline's store every board, ``top_trends`` included, is partitioned
     by month, so a daily run or a backfill slice replaces only the months it
     rebuilt; nothing else is rewritten.
     """
-    if not months:
-        return
     days = [d for m in months for d in days_between(m, month_end(m))]
     write_boards(*[raw_days(spark, work_dir, table, days)
                    for table in ("trend_regions", "related_queries", "related_topics")],
-                 markets, f"{work_dir}/core", deduplicated=True)
+                 markets, f"{work_dir}/core", deduplicated=True, months=months, notes=notes)
 
 
 def listed_rows(trends: DataFrame, queries: DataFrame, topics: DataFrame, markets: DataFrame,
@@ -130,38 +139,27 @@ def listed_rows(trends: DataFrame, queries: DataFrame, topics: DataFrame, market
 
 
 def write_boards(trends: DataFrame, queries: DataFrame, topics: DataFrame, markets: DataFrame, core_dir: str,
-                 deduplicated: bool = False, monthly: dict[str, bool] | None = None) -> None:
-    """Write the six leaderboards of landed rows, by month unless ``monthly`` says otherwise of a board."""
+                 deduplicated: bool = False, **options) -> None:
+    """Publish the six leaderboards of landed rows as one version; ``options`` are those of `publish_tables`."""
     # Each staged table feeds two boards: keep its listed rows for the second write.
     staged = [frame.persist() for frame in listed_rows(trends, queries, topics, markets, deduplicated)]
     # Fill the caches first, so boards written side by side share one computation each.
     run_concurrently(lambda frame: frame.count(), staged)
-    boards = boards_from_staged(*staged, markets)
-    run_concurrently(lambda name: write_core_table(boards[name], f"{core_dir}/{name}",
-                                                   monthly=(monthly or {}).get(name, True)), list(BOARDS))
+    publish_tables(markets.sparkSession, core_dir, boards_from_staged(*staged, markets), **options)
     for frame in staged:
         frame.unpersist()
 
 
-def read_board(spark: SparkSession, work_dir: str, name: str,
-               days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """One board of the pipeline's store (partitioned by month), or its rows of an inclusive range of days."""
-    path = f"{work_dir}/core/{name}"
-    if not exists(spark, path):
-        return spark.createDataFrame([], BOARD_SCHEMAS[name])
-    return read_core_table(spark, path, BOARD_SCHEMAS[name], monthly=True, days=days)
-
-
 def boards_long(spark: SparkSession, work_dir: str, markets: DataFrame,
                 days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """The six stored leaderboards in the long layout.
+    """The six stored leaderboards in the long layout, all of one version.
 
     ``top_trends_hl`` stores no language; a home row's language is its
     market's, found by the market code (unique in the market list).
     """
-    parts = []
+    parts, version = [], read_version(spark, f"{work_dir}/core")
     for name in BOARDS:
-        board = read_board(spark, work_dir, name, days)
+        board = read_core_table(spark, f"{work_dir}/core", name, BOARD_SCHEMAS[name], days, version)
         if name == "top_trends_hl":
             board = board.join(markets.select(F.col("geo").alias("geoCode"), "hl"), "geoCode")
         parts.append(board.select(F.lit(name).alias("board"), "date", "hl", "search_term",
@@ -178,15 +176,14 @@ def publish_all(spark: SparkSession, tables_dir: str, core_dir: str) -> None:
     """Write the six core tables from all landed rows."""
     write_boards(*[read_table(spark, tables_dir, table)
                    for table in ("trend_regions", "related_queries", "related_topics", "markets")],
-                 core_dir, monthly=BOARD_MONTHLY)
+                 core_dir, whole=WHOLE_BOARDS)
 
 
 def rows_per_month(spark: SparkSession, core_dir: str) -> DataFrame:
     """Rows per board and calendar month, read from the stored core tables."""
     parts = []
     for name in BOARDS:
-        board = read_core_table(spark, f"{core_dir}/{name}", BOARD_SCHEMAS[name],
-                                monthly=BOARD_MONTHLY[name])
+        board = read_core_table(spark, core_dir, name, BOARD_SCHEMAS[name])
         parts.append(board.groupBy(F.trunc("date", "month").alias("date_month"))
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("board"), "date_month", "rows"))
@@ -203,34 +200,26 @@ def publish_core_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_per_month(spark, core_dir)
 
 
-def _open_run(spark: SparkSession, progress_dir: str, months: list[dt.date]) -> tuple[str, set[str]]:
-    """The run to go on with, and the months that it has committed; a new run once the latest is finished."""
-    runs = list_subdirs(spark, progress_dir)
-    if runs:
-        latest = f"{progress_dir}/{runs[-1]}"
-        done = {name for name in list_subdirs(spark, latest) if is_committed(spark, f"{latest}/{name}")}
-        if not done >= {month.isoformat() for month in months}:
-            return latest, done
-    return f"{progress_dir}/run-{len(runs):06d}", set()
-
-
 def backfill(spark: SparkSession, tables_dir: str, work_dir: str, first_day: dt.date,
              last_day: dt.date, max_months: int | None = None) -> DataFrame:
     """Land and publish [first_day, last_day] one month at a time, committing each month.
 
-    Months already committed by an earlier, stopped run of the same range are
-    skipped. Once a run has finished, the next one starts afresh and takes in what was
-    fetched again. ``max_months`` stops after that many months (to run in steps).  Returns
+    Only days whose landed rows differ from those last committed are landed, and only their months
+    rebuilt.  So a stopped run goes on where it stopped, and a finished one, run again, takes in just what
+    was fetched again.  ``max_months`` stops after that many months (to run in steps).  Returns
     the leaderboard rows of the range in the long layout, read from the core tables.
     """
     markets = read_table(spark, tables_dir, "markets")
-    months = list(month_starts(first_day, last_day))
-    run, done = _open_run(spark, f"{work_dir}/progress/backfill-{first_day}-{last_day}", months)
-    for month in [m for m in months if m.isoformat() not in done][:max_months]:
-        land_range(spark, tables_dir, work_dir, max(first_day, month),
-                   min(last_day, month_end(month)))
-        rebuild_months(spark, work_dir, [month], markets)
-        spark.range(1).write.mode("overwrite").parquet(f"{run}/{month.isoformat()}")
+    committed = read_version(spark, f"{work_dir}/core").notes
+    changed = {day: mark for day, mark in day_fingerprints(spark, tables_dir, first_day, last_day).items()
+               if committed.get(str(day)) != mark}
+    months: dict[dt.date, list[int]] = {}
+    for month in month_starts(first_day, last_day):
+        if days := [day for day in sorted(changed) if day // 100 == month.year * 100 + month.month]:
+            months[month] = days
+    for month, days in list(months.items())[:max_months]:
+        land_days(spark, tables_dir, work_dir, days)
+        rebuild_months(spark, work_dir, [month], markets, {str(day): changed[day] for day in days})
     return boards_long(spark, work_dir, markets, (first_day, last_day))
 
 
@@ -248,7 +237,7 @@ def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily(spark: SparkSession, tables_dir: str, work_dir: str, run_day: dt.date) -> DataFrame:
     """The daily run: land ``run_day``'s files, rebuild its month, return its leaderboard rows."""
     markets = read_table(spark, tables_dir, "markets")
-    land_range(spark, tables_dir, work_dir, run_day, run_day)
+    land_days(spark, tables_dir, work_dir, [as_int(run_day)])
     rebuild_months(spark, work_dir, [run_day.replace(day=1)], markets)
     return boards_long(spark, work_dir, markets, (run_day, run_day))
 
@@ -303,7 +292,7 @@ def read_target(spark: SparkSession, target_dir: str, schema: StructType) -> Dat
     return _read_slices(spark, _generation(spark, target_dir), schema)
 
 
-def insert_by_period_into(spark: SparkSession, source: DataFrame, target_dir: str,
+def insert_by_period_into(spark: SparkSession, source: DataFrame | TimeIndexedTable, target_dir: str,
                           timestamp_field: str, start_date: dt.datetime, stop_date: dt.datetime | None = None,
                           period: str = "week", full_refresh: bool = False,
                           max_slices: int | None = None,
@@ -311,6 +300,7 @@ def insert_by_period_into(spark: SparkSession, source: DataFrame, target_dir: st
                           ) -> list[dict]:
     """Append ``source`` to a target one period of ``timestamp_field`` at a time.
 
+    Of a `TimeIndexedTable` each slice opens only the files that can hold its rows; any other frame is scanned once a slice.
     The run starts at the target's latest timestamp (else ``start_date``) and goes on to
     ``stop_date``, by default the current time in UTC; no slice starts after the last row.
     Slice i holds rows with start + i periods < ts <= start + (i + 1) periods
@@ -324,15 +314,25 @@ def insert_by_period_into(spark: SparkSession, source: DataFrame, target_dir: st
     """
     folder = f"{target_dir}/refresh-{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S%f}" if full_refresh else _generation(spark, target_dir)
     stop = (stop_date or dt.datetime.now(dt.UTC).replace(tzinfo=None)) - dt.timedelta(milliseconds=1)
-    latest = _read_slices(spark, folder, transform(source, start_date).schema).agg(F.max(timestamp_field)).first()[0]
-    start = latest or start_date
     ts = F.col(timestamp_field)
-    last = source.filter((ts > wall_clock(start)) & (ts < wall_clock(stop))).agg(F.max(ts)).first()[0] or start
+    if isinstance(source, TimeIndexedTable):
+        empty, between, latest = spark.createDataFrame([], source.schema), source.between, source.latest
+    else:
+        empty = source
+
+        def between(after: dt.datetime, until: dt.datetime) -> DataFrame:
+            return source.filter((ts > wall_clock(after)) & (ts <= wall_clock(until)))
+
+        def latest(after: dt.datetime, before: dt.datetime) -> dt.datetime | None:
+            return source.filter((ts > wall_clock(after)) & (ts < wall_clock(before))).agg(F.max(ts)).first()[0]
+
+    loaded = _read_slices(spark, folder, transform(empty, start_date).schema).agg(F.max(timestamp_field)).first()[0]
+    start = loaded or start_date
+    last = latest(start, stop) or start
     report, i = [], 0
     while add_period(start, i, period) < last and i != max_slices:
         lo, hi = add_period(start, i, period), add_period(start, i + 1, period)
-        rows = transform(source.filter((ts > wall_clock(lo)) & (ts <= wall_clock(hi))
-                                       & (ts < wall_clock(stop))), lo)
+        rows = transform(between(lo, hi).filter(ts < wall_clock(stop)), lo)
         path = f"{folder}/slice={lo:%Y%m%dT%H%M%S%f}"
         rows.write.mode("overwrite").parquet(path)
         report.append({"slice_start": lo, "rows_inserted": spark.read.parquet(path).count()})
@@ -342,10 +342,15 @@ def insert_by_period_into(spark: SparkSession, source: DataFrame, target_dir: st
     return report
 
 
+def by_landing_time(spark: SparkSession, tables_dir: str, table: str, index_dir: str) -> TimeIndexedTable:
+    """A landed table, its files indexed by landing time."""
+    return TimeIndexedTable(spark, table_path(tables_dir, table), TABLE_SCHEMAS[table], "loaded_at", index_dir)
+
+
 def insert_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load related queries landed March to May 2023 into a fresh target, a week at a time."""
-    target = f"{run_dir(spark, 'insert_by_period')}/target"
-    source = read_table(spark, tables_dir, "related_queries")
+    folder = run_dir(spark, "insert_by_period")
+    target, source = f"{folder}/target", by_landing_time(spark, tables_dir, "related_queries", f"{folder}/files")
     insert_by_period_into(spark, source, target, "loaded_at", LOAD_PERIOD_START, LOAD_PERIOD_STOP)
     return read_target(spark, target, source.schema)
 
@@ -363,10 +368,10 @@ def rising_digest(related_queries: DataFrame, period_start: dt.datetime) -> Data
 
 def load_weekly_rising_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load a fresh history of rising queries, one digest per week of landing time, up to now."""
-    target = f"{run_dir(spark, 'weekly_rising_digest')}/target"
-    source = read_table(spark, tables_dir, "related_queries")
+    folder = run_dir(spark, "weekly_rising_digest")
+    target, source = f"{folder}/target", by_landing_time(spark, tables_dir, "related_queries", f"{folder}/files")
     insert_by_period_into(spark, source, target, "loaded_at", DIGEST_START, transform=rising_digest)
-    return read_target(spark, target, rising_digest(source, DIGEST_START).schema)
+    return read_target(spark, target, rising_digest(spark.createDataFrame([], source.schema), DIGEST_START).schema)
 
 
 def main(argv: list[str]) -> int:

@@ -11,7 +11,7 @@ schema), tagged with their kind.  Each micro-batch, in ``foreachBatch``:
 3. rewrites only the months those days fall in: the stored rows of the
    month's other days are kept, the touched days' rows replaced.
 
-The leaderboards are stored in the long layout partitioned by month.  Every
+The leaderboards are stored in the long layout by month; each batch publishes a version.  Every
 step is idempotent, so a replayed batch or a restart from the checkpoint gives
 the same rows as one uninterrupted run, and a run with no new files changes
 nothing.
@@ -20,22 +20,23 @@ nothing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
 from searchlens.plans.leaderboards import leaderboards_long
+from searchlens.plans.publish import month_end
 from searchlens.schemas import LANDED_KINDS, LEADERBOARD_LONG
-from searchlens.session import checkpointed, run_concurrently
+from searchlens.session import run_concurrently
 from searchlens.sources import raw_zone
-from searchlens.sources.core_tables import MONTH_COL, read_core_table, write_core_table
+from searchlens.sources.core_tables import publish_tables, read_core_table
 from searchlens.sources.fs import exists
 from searchlens.streaming.landing import landing_stream
 
 KIND_COL = "__kind"
-STORE_SCHEMA = StructType([*LEADERBOARD_LONG.fields, StructField(MONTH_COL, DateType(), True)])
+BOARD_TABLE = "leaderboards"
 
 
 def _kind_columns(kind: str):
@@ -78,16 +79,12 @@ def refresh_days(spark: SparkSession, work_dir: str, days: list[int],
     fresh = leaderboards_long(landed["trend_regions"], landed["related_queries"],
                               landed["related_topics"], markets, deduplicated=True)
     store = f"{work_dir}/leaderboards"
-    rows = fresh
-    if exists(spark, store):
-        months = sorted({dt.date(d // 10000, d // 100 % 100, 1) for d in days})
-        day_dates = [dt.date(d // 10000, d // 100 % 100, d % 100) for d in days]
-        stored = spark.read.schema(STORE_SCHEMA).parquet(store)
-        kept = (stored.filter(F.col(MONTH_COL).isin(months) & ~F.col("date").isin(day_dates))
-                .select(*LEADERBOARD_LONG.fieldNames()))
-        # Checkpointed: the month partitions read here are the ones replaced.
-        rows = checkpointed(kept.unionByName(fresh))
-    write_core_table(rows, store, monthly=True)
+    day_dates = [dt.date(d // 10000, d // 100 % 100, d % 100) for d in days]
+    months = sorted({day.replace(day=1) for day in day_dates})
+    # Of the months rewritten, the days that the batch left alone.
+    stored = [read_core_table(spark, store, BOARD_TABLE, LEADERBOARD_LONG, (month, month_end(month))) for month in months]
+    kept = reduce(DataFrame.unionByName, stored).filter(~F.col("date").isin(day_dates))
+    publish_tables(spark, store, {BOARD_TABLE: kept.unionByName(fresh)}, months)
 
 
 def _real_days(days: list[int]) -> list[int]:
@@ -133,7 +130,4 @@ def start_refresh(spark: SparkSession, source_dirs: dict[str, str], work_dir: st
 
 def read_leaderboards(spark: SparkSession, work_dir: str) -> DataFrame:
     """The stored leaderboards in the long layout."""
-    store = f"{work_dir}/leaderboards"
-    if not exists(spark, store):
-        return spark.createDataFrame([], LEADERBOARD_LONG)
-    return read_core_table(spark, store, LEADERBOARD_LONG).drop(MONTH_COL)
+    return read_core_table(spark, f"{work_dir}/leaderboards", BOARD_TABLE, LEADERBOARD_LONG)

@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import glob
 import os
 
 import duckdb
@@ -41,11 +42,14 @@ def odd_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+def duck_for(folder: str, files: str = "") -> duckdb.DuckDBPyConnection:
+    """Views over a folder of tables; ``files`` is the pattern of files in tables that are folders."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in PROJECT_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet", files).rstrip("/")
+        if not glob.glob(path):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
