@@ -6,17 +6,25 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 # A text may be cut before each single space. Not so inside longer runs of white space, or
 # at their end, where the tokenizer looks ahead.
 LONG_SPACE = re.compile(r"[\s\x1c-\x1f\x85᠎​]{2}(?:[\s\x1c-\x1f\x85᠎​]|$)")
-# Letters that the tokenizer always cuts off from what follows.
-LETTERS = re.compile(r"[A-Za-z]++(?=[\x00-\x7f]|\Z)")
+# How the tokenizer cuts text into parts that never merge with each other, and the texts for which this pattern
+# surely sees the same letters, digits and spaces as the tokenizer: Latin, Greek and Cyrillic.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+CERTAIN = re.compile(r"[\t\n\r -~\xa1-\u052f]*")
+# The tokenizer writes each byte as a letter: the visible ones as themselves, the others as letters from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 MARKS = frozenset(",.;:!?")
+BYTE_LETTERS = {byte: chr(byte) for byte in VISIBLE} | {
+    byte: chr(256 + i) for i, byte in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
 # Words remembered by a worker: about 150 MB. Beyond that it starts afresh.
 MAX_WORDS = 1_000_000
 
@@ -27,29 +35,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class _Words(dict):
-    """Token ids, as little-endian 32-bit integers, of words that follow ``lead`` (a space or nothing)."""
+class _Remembered(dict):
+    """Token ids, as little-endian 32-bit integers, of the texts asked for so far."""
 
-    def __init__(self, tokenizer: Tokenizer, lead: str, endings: _Words | None = None):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.tokenizer, self.lead, self.endings = tokenizer, lead, endings
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word[:-1]
-        if self.endings is not None and word[-1:] in MARKS and stem.isascii() and stem.isalpha():
-            # Remembering "and" and "," is enough for "and,": more words fit.
-            return self[stem] + self.endings[word[-1]]
-        letters = LETTERS.match(word) if self.endings is not None else None
-        if not letters:
-            encoded = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, "<u4").tobytes()
-        elif letters.end() < len(word):
-            return self[letters[0]] + self.endings[word[letters.end():]]
-        else:  # One word to the tokenizer; it writes the space as this letter.
-            ids = [token.id for token in self.tokenizer.model.tokenize("Ġ" + word)]
-            encoded = struct.pack(f"<{len(ids)}I", *ids)
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[word] = encoded
+        self[text] = encoded = self.encode(text)
         return encoded
 
 
@@ -58,13 +54,32 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words = _Words(self.tokenizer, " ", _Words(self.tokenizer, ""))
+        self.parts, self.words = _Remembered(self._part), _Remembered(self._word)
         split = json.loads(tokenizer_json)
         self.added = [token["content"] for token in split.get("added_tokens") or ()]
         rule = split.get("pre_tokenizer") or {}
         self.by_word = (rule.get("type") == "ByteLevel" and rule.get("use_regex", True)
                         and not rule.get("add_prefix_space") and not split.get("normalizer"))
 
+    def _part(self, part: str) -> bytes:
+        return self._ids(part.encode().decode("latin-1").translate(BYTE_LETTERS))
+
+    def _ids(self, letters: str) -> bytes:
+        """The ids of one part, in the tokenizer's letters."""
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word behind a space."""
+        if not (word.isascii() and word.isprintable() or CERTAIN.fullmatch(word)):
+            return self.whole(" " + word)
+        if word.isalpha():  # One part, as most words are; no need to look for others.
+            return self._ids("Ġ" + word) if word.isascii() else self._part(" " + word)
+        if word[:-1].isalpha() and word[-1] in MARKS:
+            return self.words[word[:-1]] + self.parts[word[-1]]
+        first, *rest = PARTS.findall(" " + word)
+        return (self.words[first[1:]] if first[1:].isalpha() else self.parts[first]) + b"".join(map(self.parts.__getitem__, rest))
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 

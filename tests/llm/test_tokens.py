@@ -16,6 +16,8 @@ from searchlens.llm.token_encoder import TextEncoder, tokenizer_file
 from searchlens.llm.token_files import WaveletMatrix, read_token_files, write_token_files
 from searchlens.session import run_dir
 
+# Sentences of scripts without spaces, longer than any word.
+UNSPACED = ["ภาษาไทยเป็นภาษาที่มีระดับเสียงของคำแน่นอนหรือวรรณยุกต์เช่นเดียวกับภาษาจีนและออกเสียงแยกคำต่อคำ", "我们在很多地方都能看到这样的句子它们没有空格也没有标点所以分词器必须自己决定在哪里切开" * 2]
 TEXTS = ["", None, "plain words here", "  two  spaces   three ", "line\n next\n\n  end \n", "don't stop, it's 42!", "\ttab x\x1c y",
          "漢字 and ñandú 😀", "a" * 300, "x" + " " * 40 + "y", "<|endoftext|> is text", "word " * 500, " " * 17 + "z", "ab▁cd", "ﷺ   wide"]
 
@@ -36,6 +38,12 @@ def test_pieces_equal_the_library(docs):
     assert encode_documents(docs.limit(0), model).count() == 0
 
 
+def test_unspaced_sentences_are_cut():
+    for text in UNSPACED:
+        words = piece_lattice.split_words(text, model_file())
+        assert len(text) > piece_lattice.MAX_WORD >= max(map(len, words)) and "".join(words) == "▁" + text
+
+
 def test_blocks_are_bounded_for_any_ids(spark, monkeypatch):
     monkeypatch.setattr(piece_lattice, "BLOCK_BYTES", 2_000)
     ids = [*range(400), 10**12, *[None] * 200, *[7] * 200]
