@@ -60,12 +60,14 @@ def slug(name: str) -> str:
 
 def pivot(df: DataFrame, group_cols: Sequence[str], column: str | Column, values: Sequence,
           agg: str = "sum", cmp: str = "=", then_value=1, else_value=0, prefix: str = "",
-          suffix: str = "", distinct: bool = False, quote_identifiers: bool = True) -> DataFrame:
+          suffix: str = "", distinct: bool = False, quote_identifiers: bool = True,
+          also: Sequence[Column] = ()) -> DataFrame:
     """One conditional aggregate per value: ``agg(CASE WHEN column cmp value THEN then ELSE else)``.
 
     Columns are named prefix + value + suffix, or by the `slug` of that if ``quote_identifiers`` is
     false.  Names that Spark can't tell apart, as they are equal or differ only in case, or equal a group column's,
     raise ValueError.  Every non-matching row feeds ``else_value`` to the aggregate, so a value absent from a group gives 0 under ``sum``.
+    ``also`` are further aggregates, which come first.
     """
     ops = {"=": lambda c, v: c == v, "!=": lambda c, v: c != v, "<>": lambda c, v: c != v,
            "<": lambda c, v: c < v, "<=": lambda c, v: c <= v, ">": lambda c, v: c > v,
@@ -86,7 +88,7 @@ def pivot(df: DataFrame, group_cols: Sequence[str], column: str | Column, values
         aggs.append((F.sum_distinct(cond) if distinct and agg == "sum" else
                      F.count_distinct(cond) if distinct and agg == "count" else fn(cond))
                     .alias(name))
-    return df.groupBy(*group_cols).agg(*aggs)
+    return df.groupBy(*group_cols).agg(*also, *aggs)
 
 
 def group_by_ordinal(df: DataFrame, n: int, *aggs: Column) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,20 +37,36 @@ NOTE_FORMAT = "%Y%m%dT%H%M%S%f"
 
 # --- raw-zone loads ----------------------------------------------------------------------
 
-def land_kind(spark: SparkSession, tables_dir: str, kind: str, zone_dir: str,
-              database: str) -> DataFrame:
-    """Land one kind's table into ``zone_dir/<table>``, register it, and read it back."""
+# Catalog tables over the raw zone, by kind; all runs share them.
+EXTERNAL_TABLES = {"trends": "landing.trends_external_table", "related_queries": "landing.queries_external_table",
+                   "related_topics": "landing.topics_external_table"}
+
+
+def land_kind(spark: SparkSession, rows: DataFrame, kind: str, zone_dir: str) -> DataFrame:
+    """Land rows of one kind in ``zone_dir/<table>``, serve their days in its catalog table, and read that back."""
     table, schema, _ = LANDED_KINDS[kind]
     path = f"{zone_dir.rstrip('/')}/{table}"
-    raw_zone.land(spark, read_table(spark, tables_dir, table), path, schema)
-    qualified = f"{database}.{table}"
-    raw_zone.register(spark, qualified, path, schema)
-    return raw_zone.read_registered(spark, qualified, schema)
+    days = raw_zone.land(spark, rows, path, schema)
+    raw_zone.register(spark, EXTERNAL_TABLES[kind], path, schema, days)
+    return raw_zone.read_registered(spark, EXTERNAL_TABLES[kind], schema)
 
 
 def _land_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    folder = run_dir(spark, f"land_{kind}")
-    return land_kind(spark, tables_dir, kind, f"{folder}/raw", f"raw_{uuid.uuid4().hex[:8]}")
+    return land_kind(spark, read_table(spark, tables_dir, LANDED_KINDS[kind][0]), kind, f"{run_dir(spark, f'land_{kind}')}/raw")
+
+
+def served_days(spark: SparkSession) -> DataFrame:
+    """Files and rows of every day that the three catalog tables serve."""
+    parts = [spark.table(table).groupBy("date").agg(F.count_distinct("source_file").alias("files"), F.count("*").alias("rows"))
+             .select(F.lit(table.split(".")[1]).alias("table_name"), "date", "files", "rows") for table in EXTERNAL_TABLES.values()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def external_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all three kinds, offer them as catalog tables, and report what these serve."""
+    zone = f"{run_dir(spark, 'external_tables')}/raw"
+    run_concurrently(lambda kind: land_kind(spark, read_table(spark, tables_dir, LANDED_KINDS[kind][0]), kind, zone), list(LANDED_KINDS))
+    return served_days(spark)
 
 
 def land_trend_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,6 +324,11 @@ LAND_TREND_REGIONS_SQL = _CURRENT.format(table="trend_regions")
 LAND_RELATED_QUERIES_SQL = _CURRENT.format(table="related_queries")
 LAND_RELATED_TOPICS_SQL = _CURRENT.format(table="related_topics")
 
+EXTERNAL_TABLE_SCAN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, date, count(DISTINCT source_file) AS files, count(*) AS rows FROM ({sql}) GROUP BY date"
+    for name, sql in (("trends_external_table", LAND_TREND_REGIONS_SQL), ("queries_external_table", LAND_RELATED_QUERIES_SQL),
+                      ("topics_external_table", LAND_RELATED_TOPICS_SQL)))
+
 _BAD_DATE = ("NOT coalesce(regexp_full_match(CAST(date AS VARCHAR), '[0-9]{8}') "
              "AND try_strptime(CAST(date AS VARCHAR), '%Y%m%d') IS NOT NULL, false)")
 _BLANK = "({c} IS NULL OR regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '')"

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from searchlens.functions.text import normalize_text
 from searchlens.operators import reshape, setops
-from searchlens.plans.staging import RISING, TOP
+from searchlens.plans.staging import RISING, STG_TOPICS_SQL, TOP, stage_related_topics
 from searchlens.schemas import TABLE_SCHEMAS
+from searchlens.sources.catalog import offer_folder
+from searchlens.sources.fs import exists
 from searchlens.sources.tables import read_table, table_path
 
 LANDED_TABLES = ("trend_regions", "related_queries", "related_topics")
@@ -50,6 +53,34 @@ def pivot_results_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select("geo", "date", *[F.col(v).cast("long").alias(v) for v in TOPIC_LABELS])
 
 
+# Kinds of related topics that have a column of their own; a title ends in " - " and its kind.
+TOPIC_KINDS = ("Company", "Software", "Topic", "Book", "Mobile app", "Genre", "Website", "Profession", "Language", "Product")
+
+
+def topic_kinds(topics: DataFrame, kinds: Sequence[str] = TOPIC_KINDS) -> DataFrame:
+    """Staged topics per market and month: all entries, and those of each kind in a column named after it."""
+    title = F.col("topic_title")
+    kind = F.when(F.contains(title, F.lit(" - ")), normalize_text(F.substring_index(title, " - ", -1)))
+    rows = topics.select("geo", F.trunc("date", "month").alias("month"), kind.alias("kind"))
+    return reshape.pivot(rows, ["geo", "month"], "kind", [kind.lower() for kind in kinds], quote_identifiers=False,
+                         also=[F.count("*").alias("entries")])
+
+
+def topic_kinds_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What people look for around the terms, by market and month."""
+    return topic_kinds(stage_related_topics(read_table(spark, tables_dir, "related_topics")))
+
+
+def category_choices(spark: SparkSession, tables_dir: str, default: Sequence[str] = ("Topic",)) -> DataFrame:
+    """Categories to offer for a new term, most recently tracked first; ``default`` while there are no terms."""
+    known = exists(spark, table_path(tables_dir, "tracked_terms"))
+    terms = read_table(spark, tables_dir, "tracked_terms") if known else spark.createDataFrame([], TABLE_SCHEMAS["tracked_terms"])
+    values = reshape.column_values(terms, "category", order_by=F.max("added_on"), order_name="last_added", default=default)
+    # One row per category, in order: numbering them in one task is no burden.
+    return values.withColumn("at", F.monotonically_increasing_id()).select(
+        F.row_number().over(Window.orderBy("at")).cast("long").alias("position"), "category", "last_added")
+
+
 def column_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct topic-list labels with row counts, most frequent first."""
     return reshape.column_values(read_table(spark, tables_dir, "related_topics"), "results_type")
@@ -61,16 +92,14 @@ def union_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    for name in LANDED_TABLES])
 
 
-def register_landed_tables(spark: SparkSession, tables_dir: str,
-                           database: str | None = None) -> str:
+# Database of the landed tables as they were delivered; all runs share it.
+SOURCE_DATABASE = "delivered"
+
+
+def register_landed_tables(spark: SparkSession, tables_dir: str, database: str = SOURCE_DATABASE) -> str:
     """Register the landed tables of a folder as external tables of one catalog schema."""
-    database = database or f"landed_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in LANDED_TABLES:
-        qualified = f"{database}.{name}"
-        if not spark.catalog.tableExists(qualified):
-            spark.catalog.createTable(qualified, path=table_path(tables_dir, name),
-                                      source="parquet", schema=TABLE_SCHEMAS[name])
+        offer_folder(spark, f"{database}.{name}", table_path(tables_dir, name), TABLE_SCHEMAS[name])
     return database
 
 
@@ -165,3 +194,14 @@ SELECT geo, search_term, query FROM related_queries WHERE results_type = 'rising
 INTERSECT
 SELECT geo, search_term, query FROM related_queries WHERE results_type = 'top'
 """
+TOPIC_KINDS_MONTHLY_SQL = f"""
+WITH kinds AS (SELECT geo, date_trunc('month', date)::DATE AS month, CASE WHEN contains(topic_title, ' - ') THEN
+  lower(trim(regexp_replace(list_last(string_split(topic_title, ' - ')), '\\s+', ' ', 'g'))) END AS kind FROM ({STG_TOPICS_SQL}))
+SELECT geo, month, count(*) AS entries,
+  {", ".join(f"count(*) FILTER (kind = '{kind.lower()}') AS {reshape.slug(kind)}" for kind in TOPIC_KINDS)}
+FROM kinds GROUP BY geo, month
+"""
+CATEGORY_CHOICES_SQL = """
+SELECT row_number() OVER (ORDER BY last_added DESC, category ASC NULLS LAST) AS position, category, last_added
+FROM (SELECT category, max(added_on) AS last_added FROM tracked_terms GROUP BY category)
+"""

@@ -76,3 +76,9 @@ def create_file(spark: SparkSession, path: str, text: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with its file system."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from searchlens.operators.ranking import current_landings
 from searchlens.session import checkpointed
+from searchlens.sources.catalog import add_partitions, offer_folder
 from searchlens.sources.fs import exists, list_subdirs
 
 PARTITION_COL = "date"
@@ -87,17 +88,13 @@ def land(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -
     return days
 
 
-def register(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
-    """Expose the zone as an unmanaged catalog table partitioned by day, and pick up new days."""
-    database = table.split(".")[0] if "." in table else None
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    if not spark.catalog.tableExists(table):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet "
-                  f"PARTITIONED BY ({PARTITION_COL}) LOCATION '{path}'")
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+def register(spark: SparkSession, table: str, path: str, schema: StructType, days: list[int]) -> None:
+    """Expose the zone as an unmanaged catalog table partitioned by day.
+
+    Once the table stands over the zone, only ``days``, those landed since, are added, and no folder is listed.
+    """
+    new = offer_folder(spark, table, path, schema, PARTITION_COL)
+    add_partitions(spark, table, PARTITION_COL, zone_days(spark, path) if new else days)
 
 
 def read_registered(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
