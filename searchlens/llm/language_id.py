@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from searchlens.llm.columns import free_name
 from searchlens.llm.text_arrays import BYTE_CLASS, LOWER, WORD, mixed, text_groups
 
 UNKNOWN = "und"
@@ -108,7 +109,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language first in order. Every row stays, repeated or not; columns that already
     bear the two names are replaced.
     """
-    languages, weights = [*model.languages, UNKNOWN], model.weights
+    languages, weights, flag = [*model.languages, UNKNOWN], model.weights, free_name(docs, "has_letter")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,17 +118,17 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 values = _unit(found) @ weights if len(languages) > 1 else np.full((len(found), 1), -1.0)
                 best.append(values.argmax(axis=1))
                 score.append(np.clip(values.max(axis=1), 0, 1))
-            letters = batch.column("_has_letter").to_numpy(zero_copy_only=False)
+            letters = batch.column(flag).to_numpy(zero_copy_only=False)
             known = letters & (len(languages) > 1)
             best, score = np.where(known, np.concatenate(best), len(languages) - 1), np.where(known, np.concatenate(score), 0.0)
-            kept = [i for i, name in enumerate(batch.schema.names) if name != "_has_letter"]
+            kept = [i for i, name in enumerate(batch.schema.names) if name != flag]
             yield pa.record_batch([*(batch.column(i) for i in kept), pa.array([languages[i] for i in best], pa.string()),
                                    pa.array(score.astype(np.float64))],
                                   [*(batch.schema.names[i] for i in kept), "lang_pred", "score"])
 
     out = docs.drop("lang_pred", "score")
     schema = T.StructType(list(out.schema.fields)).add("lang_pred", "string").add("score", "double")
-    return out.withColumn("_has_letter", has_letter(F.col("text"))).mapInArrow(scored, schema)
+    return out.withColumn(flag, has_letter(F.col("text"))).mapInArrow(scored, schema)
 
 
 def is_held_out(doc_id: Column) -> Column:

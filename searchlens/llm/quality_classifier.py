@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from searchlens.llm.columns import free_name
 from searchlens.llm.text_arrays import hashed_tokens, mixed, text_groups
 
 BUCKETS = 10_000
@@ -41,8 +42,10 @@ def fit_log_ratio(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float
     All documents count for the raw model; those among at most MAX_LABELLED labelled rows,
     chosen by hash, with quality 1 count for the target model.
     """
-    chosen = labels.filter("quality is not null").select("doc_id", F.col("quality").cast("int")).orderBy(
-        F.xxhash64("doc_id"), "doc_id", "quality").limit(MAX_LABELLED).toPandas()
+    known = labels.filter("quality is not null").select("doc_id", F.col("quality").cast("int"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("place"))
+    # Twice the rows needed, by hash, so that the tasks don't each send as many as all need together.
+    share = 2 * MAX_LABELLED / max(known.count(), 1)
+    chosen = known.filter(F.col("place") < share * (1 << 30)).orderBy("place", "doc_id", "quality").limit(MAX_LABELLED).toPandas()
     good = np.unique(chosen.loc[chosen["quality"] == 1, "doc_id"].to_numpy(np.int64))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,22 +69,23 @@ def fit_log_ratio(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float
 
 def with_keys(docs: DataFrame, log_ratio: np.ndarray, seed: int) -> DataFrame:
     """``docs`` with ``log_weight`` and ``draw_key``, whose order is that of log weight plus Gumbel noise."""
+    noise = free_name(docs, "noise")
+
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weight = np.zeros(len(batch))
             for first, size, text, grams in _ngram_buckets(batch.column("text")):
                 weight[first:first + size] = np.bincount(text, log_ratio[grams], minlength=size)
-            uniform = (batch.column("_noise").to_numpy(zero_copy_only=False) + 0.5) / (1 << 52)
+            uniform = (batch.column(noise).to_numpy(zero_copy_only=False) + 0.5) / (1 << 52)
             key = (weight - np.log(-np.log(uniform))).view(np.int64)
             key = np.where(key < 0, key ^ np.int64(0x7FFFFFFFFFFFFFFF), key)
-            names = [name for name in batch.schema.names if name != "_noise"]
+            names = [name for name in batch.schema.names if name != noise]
             yield pa.record_batch([*(batch.column(name) for name in names), pa.array(weight), pa.array(key)],
                                   [*names, "log_weight", "draw_key"])
 
     docs = docs.drop("log_weight", "draw_key")
     schema = T.StructType(list(docs.schema.fields)).add("log_weight", "double").add("draw_key", "long")
-    noise = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12)
-    return docs.withColumn("_noise", noise).mapInArrow(weighed, schema)
+    return docs.withColumn(noise, F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12)).mapInArrow(weighed, schema)
 
 
 def kth_largest(keys: DataFrame, k: int) -> int:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.llm.columns import free_name
 from searchlens.llm.components import connected_components
 from searchlens.session import checkpointed
 
@@ -130,10 +131,11 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
     distinct = checkpointed(rows.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")).alias("first")))
     # Fingerprints are the nodes: unlike ids, they are never NULL or shared.
     groups = connected_components(close_fingerprints(distinct.select(F.col("fp").alias("node"), "fp"), max_distance))
+    name = free_name(docs, "row")
     chosen = distinct.join(groups, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component_id", "fp")).agg(
-        F.min("first").alias("_row")).select("_row")
+        F.min("first").alias(name)).select(name)
     row = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").cast("long").alias("id"), text_hash.alias("text_hash"))
-    return docs.withColumn("_row", row).join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return docs.withColumn(name, row).join(chosen, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda word: word != "")
 
 
+# Sources whose plan is sent to all executors: a few megabytes.
+MAX_SENT = 100_000
+
+
 def draw(doc_id: Column, seed: int) -> Column:
     """A document's fixed place in ``[0, 2**HASH_BITS)``."""
     return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 64 - HASH_BITS)
@@ -48,6 +52,11 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Dat
         "source", "source_size", F.least(cap.cast("double"), F.col("weight") * F.col("level")).alias("target"))
 
 
+def _small(plan: DataFrame) -> DataFrame:
+    """A stored plan, sent to all executors unless there are very many sources: then rows are shuffled by source."""
+    return F.broadcast(plan) if plan.count() <= MAX_SENT else plan
+
+
 def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """``(source, source_size, target, repeats, threshold)``, one row per source.
 
@@ -65,7 +74,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFra
     bits = 0
     for _ in range(3):
         bits += LEVEL_BITS
-        inside = sizes.join(plan.select(F.col("source").alias("of"), "prefix"),
+        inside = sizes.join(_small(plan.select(F.col("source").alias("of"), "prefix")),
                             F.col("source").eqNullSafe(F.col("of"))
                             & (F.shiftrightunsigned("draw", HASH_BITS - bits + LEVEL_BITS) == F.col("prefix")))
         sums = inside.groupBy("of", F.shiftrightunsigned("draw", HASH_BITS - bits).alias("bucket")).agg(
@@ -89,7 +98,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFra
 
 def with_repeats(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the plan's ``source_size``, ``target`` and each row's number of ``copies`` to rows with ``source, draw``."""
-    plan = plan.withColumnRenamed("source", "_planned")
+    plan = _small(plan.withColumnRenamed("source", "_planned"))
     copies = (F.col("repeats") + F.when(F.col("draw") < F.col("threshold"), 1).otherwise(0)).cast("long")
     return rows.join(plan, F.col("source").eqNullSafe(F.col("_planned"))).withColumn("copies", copies).drop(
         "_planned", "repeats", "threshold")

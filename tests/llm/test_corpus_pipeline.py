@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from searchlens.llm.piece_lattice import model_file
 from tests.conftest import data_dir
 
 
@@ -29,3 +31,23 @@ def test_short_good_documents_stay(spark):
     kept = corpus_pipeline.select_quality(spark, docs, folder)
     assert short.count() > 100 and short.join(kept, "doc_id", "left_anti").count() == 0
     assert kept.count() < 0.9 * docs.count()
+
+
+def test_all_stages_in_turn(spark):
+    """Whatever a stage drops is gone for the next ones, and what comes out is encoded whole."""
+    folder = data_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, left, folder)
+        assert kept.columns == docs.columns and 0 < kept.count() <= left.count(), name
+        assert not kept.exceptAll(left).collect(), name
+        left = spark.createDataFrame(kept.collect(), docs.schema)
+    without_letters = spark.createDataFrame([(1, "12 34"), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.select_language(spark, left.unionByName(without_letters, allowMissingColumns=True), folder).count() == left.count()
+    rows = corpus_pipeline.run(spark, folder)
+    library = SentencePieceProcessor(model_proto=model_file())
+    assert rows.columns == [*docs.columns, "token_ids"]
+    found = rows.collect()
+    assert {r.doc_id for r in found} <= {r.doc_id for r in left.collect()} and found
+    assert all(list(r.token_ids) == library.encode(r.text) for r in found)

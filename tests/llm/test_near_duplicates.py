@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from searchlens.llm import embedding_dedup
 from searchlens.llm.components import connected_components
 from searchlens.llm.embedding_dedup import embedding_near_duplicates
 from searchlens.llm.simhash import close_fingerprints, simhash_near_duplicates
@@ -78,3 +79,18 @@ def test_embedding_groups(spark):
     expected = smallest_reachable(list(range(len(vectors))), lambda a, b: linked[a, b])
     assert all(found[i].component_id == expected[i] and found[i].kept == (expected[i] == i) for i in expected)
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(len(vectors), len(rows)))
+
+
+def test_planted_pairs_are_found_at_several_projections(spark, monkeypatch):
+    """With small buckets a table needs several projections, as it does for millions of vectors."""
+    monkeypatch.setattr("searchlens.llm.embedding_dedup.BUCKET_ROWS", 5)
+    rng = np.random.default_rng(11)
+    base = rng.standard_normal((3000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    away = rng.standard_normal((3000, 64))
+    away -= (away * base).sum(axis=1, keepdims=True) * base
+    near = 0.951 * base + (1 - 0.951**2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)
+    assert embedding_dedup.table_sizes(6000, 0.95)[0] >= 3
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near]))], "vec_id long, embedding array<double>")
+    found = embedding_near_duplicates(frame).filter("vec_id >= 3000 and component_id = vec_id - 3000 and n_links >= 1").count()
+    assert found >= 2998

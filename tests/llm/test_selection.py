@@ -7,7 +7,14 @@ from collections import Counter
 
 import pytest
 
-from searchlens.llm import language_id, license_scan, quality_classifier, quality_rules, source_mix
+from searchlens.llm import (
+    language_id,
+    license_scan,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    source_mix,
+)
 
 
 def plain_measures(text: str | None) -> tuple[int, ...]:
@@ -65,6 +72,32 @@ def test_mix_reaches_its_targets(spark):
     assert source_mix.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_document_mix(spark, tmp_path):
+    rows = [(i, "w " * (i % 9), ("a", "b", None)[i % 3]) for i in range(600)] + [(700, None, "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    sizes = Counter()
+    for i, text, source in rows:
+        sizes[source] += len((text or "").split())
+    target, source_of, taken = plain_targets(sizes), {i: source for i, _, source in rows}, Counter()
+    for r in source_mix.document_mix(spark, str(tmp_path)).collect():
+        source = source_of[r.doc_id]
+        assert r.size == len((rows[r.doc_id][1] if r.doc_id < 600 else "").split()) and r.source_size == sizes[source]
+        assert r.target == pytest.approx(target[source]) and r.taken <= 3 * r.size
+        taken[source] += r.taken
+    assert all(taken[source] == pytest.approx(target[source], abs=9) for source in target)
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "some words here", "a", "b", "c")], "doc_id long, text string, noise string, has_letter string, row string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    found = quality_classifier.resample(docs, labels).first()
+    assert (found.noise, found.has_letter, found.row) == ("a", "b", "c")
+    model = language_id.train(docs.withColumn("lang", docs.noise))
+    found = language_id.identify_language(docs, model).first()
+    assert (found.noise, found.has_letter, found.row, found.lang_pred) == ("a", "b", "c", "a")
+    assert [tuple(r) for r in simhash.one_per_group(docs).collect()] == [tuple(r) for r in docs.collect()]
+
+
 def test_language_held_out_accuracy(spark, sf_dir, odd_dir):
     found = language_id.document_languages(spark, sf_dir).join(
         spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang"), "doc_id").filter("held_out").toPandas()
