@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -41,7 +43,7 @@ def test_all_stages_in_turn(spark):
     for name, stage in corpus_pipeline.STAGES[:3]:
         kept = stage(spark, left, folder)
         assert kept.columns == docs.columns and 0 < kept.count() <= left.count(), name
-        assert not kept.exceptAll(left).collect(), name
+        assert Counter(kept.collect()) <= Counter(left.collect()), name
         left = spark.createDataFrame(kept.collect(), docs.schema)
     without_letters = spark.createDataFrame([(1, "12 34"), (2, None)], "doc_id long, text string")
     assert corpus_pipeline.select_language(spark, left.unionByName(without_letters, allowMissingColumns=True), folder).count() == left.count()
