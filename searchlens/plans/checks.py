@@ -13,12 +13,15 @@ from __future__ import annotations
 import datetime as dt
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.dates import parse_day
 from searchlens.operators import quality
+from searchlens.plans.staging import MISSPELLED_RISING, TOP
+from searchlens.schemas import LANDED_KINDS
 from searchlens.session import run_concurrently, run_dir
+from searchlens.sources import raw_zone
 from searchlens.sources.tables import read_table
 
 # Check time of the recency check (in place of "now", so results can be compared).
@@ -199,6 +202,26 @@ def dq_suite_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_suite(spark, tables_dir, f"{run_dir(spark, 'dq_suite_raw')}/failures")
 
 
+def row_rules(kind: str) -> dict[str, Column]:
+    """Rules for single landed rows of a kind, by the condition that a failing row meets."""
+    rules = {"real_day": parse_day("date").isNull()}
+    if kind == "trends":
+        return rules | {"value_in_range": quality.out_of_range("value", 0, 100), "value_present": F.col("value").isNull()}
+    labels = LIST_LABELS if kind == "related_queries" else (*LIST_LABELS, MISSPELLED_RISING)
+    return rules | {"known_label": quality.is_unlisted("results_type", labels), "item_not_empty": F.col(LANDED_KINDS[kind][2]) == "",
+                    "top_value_in_range": (F.col("results_type") == TOP) & quality.out_of_range("value", 0, 100)}
+
+
+def land_checked(spark: SparkSession, rows: DataFrame, kind: str, zone_path: str) -> dict[str, int]:
+    """Land rows of a kind and return how many rows of the days written fail each of the kind's rules.
+
+    The rows are counted as they are written, so no check scans the zone again. Rows without any day give no counts.
+    """
+    seen = Observation(f"{kind} rules")
+    days = raw_zone.land(spark, rows, zone_path, LANDED_KINDS[kind][1], (seen, quality.failure_counts(row_rules(kind))))
+    return seen.get if days else {}
+
+
 def main(argv: list[str]) -> int:
     from searchlens.session import build_session
     if len(argv) != 2:

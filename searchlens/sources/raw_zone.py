@@ -17,7 +17,7 @@ batch, bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from searchlens.operators.ranking import current_landings
@@ -60,7 +60,9 @@ def zone_days(spark: SparkSession, path: str) -> list[int]:
                   if name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit())
 
 
-def _write(rows: DataFrame, path: str) -> None:
+def _write(rows: DataFrame, path: str, metrics: tuple[Observation, list[Column]] | None) -> None:
+    if metrics:
+        rows = rows.observe(metrics[0], *metrics[1])
     (rows.hint("rebalance", PARTITION_COL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -68,23 +70,27 @@ def _write(rows: DataFrame, path: str) -> None:
         .parquet(path))
 
 
-def land(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -> list[int]:
+def land(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
+         metrics: tuple[Observation, list[Column]] | None = None) -> list[int]:
     """Merge a batch of landed rows into the zone at ``path``; return the days rewritten.
 
+    ``metrics`` are aggregates over all rows of these days, filled into the observation as they are written. Without days, it
+    stays unfilled.
+
     Into a new zone the batch is written in one pass and the days are read
     from the folders written.  Into an existing zone the batch's days are
     collected first, to read back exactly those stored partitions.
     """
     batch = batch.select(*schema.fieldNames())
     if not exists(spark, path):
-        _write(current_landings(batch), path)
+        _write(current_landings(batch), path, metrics)
         return zone_days(spark, path)
     days = touched_days(batch)
     if not days:
         return []
     stored = read_zone(spark, path, schema, days)
     # Checkpointed: the write below replaces the partitions this plan reads.
-    _write(checkpointed(current_landings(stored.unionByName(batch))), path)
+    _write(checkpointed(current_landings(stored.unionByName(batch))), path, metrics)
     return days
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from searchlens.operators import quality
 from searchlens.plans import checks
+from searchlens.schemas import LANDED_KINDS
+from searchlens.sources import raw_zone
+from searchlens.sources.tables import read_table
 from tests.helpers import assert_same, duck_rows, rows_of
 
 NAMES = ["dq_accepted_range", "dq_at_least_one", "dq_cardinality_equality", "dq_equal_rowcount",
@@ -133,3 +136,16 @@ def test_columns_differ_is_null_safe(spark):
     df = _df(spark, [(1, 1), (1, 2), (None, None), (None, 3)], "a long, b long")
     assert sorted(quality.columns_differ(df, "a", "b").collect(), key=str) == sorted(
         [(1, 2), (None, 3)], key=str)
+
+
+def test_landing_counts_what_the_checks_find(spark, sf_dir, tmp_path):
+    for kind, (table, schema, _) in LANDED_KINDS.items():
+        zone, rows = str(tmp_path / table), read_table(spark, sf_dir, table)
+        bad = rows.filter("date = 20240315").limit(3).withColumns({"value": F.lit(-1).cast("long"), "source_file": F.lit("made_up.csv")})
+        for batch in (rows.filter("date < 20240401"), bad, rows.filter("date >= 20240315")):
+            counts = checks.land_checked(spark, batch, kind, zone)
+            days = [r[0] for r in batch.select("date").distinct().collect()]
+            written = raw_zone.read_zone(spark, zone, schema, days)
+            assert counts == {name: written.filter(rule).count() for name, rule in checks.row_rules(kind).items()}
+        assert sum(counts.values()) > 0
+        assert checks.land_checked(spark, rows.limit(0), kind, zone) == {}
