@@ -35,6 +35,8 @@ def test_pieces_equal_the_library(docs):
     for i, text in enumerate(TEXTS):
         assert list(rows[100 - i].token_ids) == library.encode(text or ""), repr(text)
         assert rows[100 - i].decoded == (text or "").replace("▁", " ")
+    counted = {r.doc_id: r.decoded_chars for r in encode_documents(docs, model, count_decoded=True).collect()}
+    assert counted == {i: len(r.decoded) for i, r in rows.items()}
     assert encode_documents(docs.limit(0), model).count() == 0
 
 
