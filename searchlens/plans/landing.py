@@ -184,38 +184,20 @@ def validate_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- routing a mixed zone ----------------------------------------------------------------
 
 def regroup(spark: SparkSession, mixed: DataFrame, out_dir: str) -> DataFrame:
-    """Copy each landing of a mixed zone into ``out_dir/<kind>/`` by file-name suffix.
+    """Copy each landing of a mixed zone into ``out_dir/kind=<kind>/`` by file-name suffix; other files are left out.
 
-    The source is only read.  Each kind folder is compacted per day: rows are
-    rebalanced by day, so a day is written as few files (split only when large).
+    The source is only read, and only once: one write deals its rows out by kind and day.  They are rebalanced by
+    both, so a day is written as few files (split only when large).  Columns that a kind lacks are NULL in its files.
     Returns one row per landing routed: source_file, loaded_at, kind, file_date, geo, rows.
     """
-    routed = mixed.withColumn("__kind", kind_of_file(F.col("source_file")))
-
-    def copy_kind(kind: str) -> None:
-        _, schema, _ = LANDED_KINDS[kind]
-        cols = [F.col(f.name).cast(f.dataType) if f.name in mixed.columns
-                else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-        (routed.filter(F.col("__kind") == kind).select(*cols)
-            .hint("rebalance", "date")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date").parquet(f"{out_dir.rstrip('/')}/{kind}"))
-
-    run_concurrently(copy_kind, list(LANDED_KINDS))
-    parts = []
-    for kind, (_, schema, _) in LANDED_KINDS.items():
-        path = f"{out_dir.rstrip('/')}/{kind}"
-        if not exists(spark, path):
-            continue
-        copied = spark.read.schema(schema).parquet(path)
-        parts.append(copied.groupBy("source_file", "loaded_at")
-                     .agg(F.count(F.lit(1)).alias("rows"))
-                     .withColumn("kind", F.lit(kind)))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
+    kind = kind_of_file(F.col("source_file"))
+    (mixed.withColumn("kind", kind).filter("kind is not null").hint("rebalance", "kind", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind", "date").parquet(out_dir))
+    if not list_subdirs(spark, out_dir):
+        return spark.createDataFrame([], "source_file string, loaded_at timestamp_ntz, kind string, file_date long, geo string, rows long")
+    copied = spark.read.schema("source_file string, loaded_at timestamp_ntz, kind string, date long").parquet(out_dir)
     name = F.col("source_file")
-    return report.select(
+    return copied.groupBy("source_file", "loaded_at", "kind").agg(F.count("*").alias("rows")).select(
         "source_file", "loaded_at", "kind",
         F.substring(name, 1, 8).try_cast("long").alias("file_date"),
         F.substring_index(F.expr("substring(source_file, 9)"), "_", 1).alias("geo"),

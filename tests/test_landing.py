@@ -86,3 +86,15 @@ def test_upsert_resumes_after_stop(spark, sf_dir, duck, tmp_path):
     assert again == [20240101]
     assert_same(rows_of(spark.read.parquet(path).select(*landing.UPSERT_COLUMNS)),
                 duck_rows(duck, landing.UPSERT_REGION_INTEREST_SQL), "rerun")
+
+
+def test_mixed_zone_is_routed_in_one_scan(spark, tmp_path):
+    names = ["20240101US_a_trends.csv", "20240101US_a_related_topics.csv", "20240102US_b_trends.csv", "notes.txt"]
+    rows = [(name, dt.datetime(2024, 1, 3), 20240101 + i // 2, i) for i, name in enumerate(names)] * 2
+    mixed = spark.createDataFrame(rows, "source_file string, loaded_at timestamp_ntz, date long, value long")
+    found = landing.regroup(spark, mixed, str(tmp_path / "out")).collect()
+    assert sorted((r.source_file, r.kind, r.rows) for r in found) == [
+        (names[1], "related_topics", 2), (names[0], "trends", 2), (names[2], "trends", 2)]
+    kept = spark.read.parquet(str(tmp_path / "out" / "kind=trends"))
+    assert sorted((r.source_file, r.date, r["value"]) for r in kept.distinct().collect()) == [(names[0], 20240101, 0), (names[2], 20240102, 2)]
+    assert landing.regroup(spark, mixed.limit(0), str(tmp_path / "none")).count() == 0
