@@ -45,7 +45,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     """``(id, vec)``; ``vec`` is NULL where a vector can't be compared."""
     vec = F.col("vec")
     finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.withColumn("vec", F.when(finite & F.exists(vec, lambda x: x != 0), F.transform(vec, lambda x: x + 0.0)))
+    # Entries keep their type, as single precision takes half the space; -0.0 becomes 0.0, so that equal vectors have equal bits.
+    zero = F.lit(0).cast(vectors.schema["vec"].dataType.elementType)
+    plain = F.transform(vec, lambda x: F.when(x == 0, zero).otherwise(x))
+    return vectors.withColumn("vec", F.when(finite & F.exists(vec, lambda x: x != 0), plain))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -57,7 +60,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _hashed(classes: DataFrame, projections: int, tables: int, width: float, seed: int) -> DataFrame:
-    """Add ``buckets``: the 64-bit bucket of each table."""
+    """Add ``buckets``: the bucket of each table, a hash of 32 bits."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         mixer = np.random.default_rng(seed).integers(1, 1 << 62, projections) * 2 + 1
@@ -72,11 +75,12 @@ def _hashed(classes: DataFrame, projections: int, tables: int, width: float, see
                 directions, shifts = planes[dims]
                 cells = np.floor(_matrix(batch.column("vec").take(pa.array(rows))) @ directions / width + shifts).astype(np.int64)
                 buckets[rows] = (cells.reshape(len(rows), tables, projections) * mixer).sum(axis=2) * 31 + dims
+            short = (buckets ^ buckets >> 32).astype(np.int32).ravel()
             yield pa.record_batch(
-                [*batch.columns, pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, tables, dtype=np.int32), buckets.ravel())],
+                [*batch.columns, pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, tables, dtype=np.int32), short)],
                 [*batch.schema.names, "buckets"])
 
-    return classes.mapInArrow(of_batches, T.StructType([*classes.schema.fields, T.StructField("buckets", T.ArrayType(T.LongType()))]))
+    return classes.mapInArrow(of_batches, T.StructType([*classes.schema.fields, T.StructField("buckets", T.ArrayType(T.IntegerType()))]))
 
 
 def _linked(group: pa.Table, min_cosine: float) -> pa.Table:
@@ -87,7 +91,7 @@ def _linked(group: pa.Table, min_cosine: float) -> pa.Table:
     table, left, right = (group.column(name)[0].as_py() for name in ("table", "left", "right"))
     vectors, node = _matrix(group.column("vec").combine_chunks()), group.column("node").to_numpy()
     copies, block = group.column("copies").to_numpy(), group.column("block").to_numpy()
-    earlier = np.asarray(group.column("buckets").combine_chunks().flatten()).reshape(len(node), -1)[:, :table]
+    earlier = np.asarray(group.column("earlier").combine_chunks().flatten()).reshape(len(node), table)
     root = np.arange(len(node))
 
     def find(i: int) -> int:
@@ -139,7 +143,7 @@ def embedding_near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, seed
         F.least("block", other).alias("left"), F.greatest("block", other).alias("right")))
     placed = keyed.join(crowded, ["table", "bucket"]).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("pair", F.explode(pairs)).select(
-        "node", "copies", "vec", "buckets", "table", "bucket", "block", "pair.left", "pair.right")
+        "node", "copies", "vec", F.slice("buckets", 1, F.col("table")).alias("earlier"), "table", "bucket", "block", "pair.left", "pair.right")
     found = checkpointed(placed.groupBy("table", "bucket", "left", "right").applyInArrow(
         lambda group: _linked(group, min_cosine), "node long, links long, root long"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
