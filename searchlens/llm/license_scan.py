@@ -1,7 +1,7 @@
 """Find the licence of every file: from its own text, or else from the nearest licence file above it.
 
 Stretches of a text become sparse TF-IDF vectors and are compared by cosine with licence statements
-of the same length. Terms that tell versions and variants apart have to agree.
+of the same length. Terms that tell versions and variants apart have to agree. A text can state several licences.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,11 @@ NAMES: dict[str, tuple[str, ...]] = {
                            f"Creative Commons {name} {v} International", f"Creative Commons {name} {v} International License",
                            f"Creative Commons {name} {v} International Public License")
        for short, name in _CC.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")},
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 License", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal", "Creative Commons Zero 1.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License - Version 1.0 - August 17th, 2003", "Boost License 1.0", "Boost 1.0", "BSL 1.0"),
+    **{f"EPL-{v}": (f"Eclipse Public License - v {v}", f"EPL {v}", f"EPL {v} License") for v in ("1.0", "2.0")},
+    "Zlib": ("zlib License", "zlib/libpng License"),
+    "Unlicense": ("Unlicense", "Unlicense License"),
 }
 # Title lines with the date of the text.
 TITLES: dict[str, str] = {
@@ -57,6 +63,9 @@ _BSD = ("Redistribution and use in source and binary forms, with or without modi
         "documentation and/or other materials provided with the distribution. ")
 _AS_IS = "This software is provided by the copyright holders and contributors as is and any express or implied warranties"
 _ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+# From the preambles of the GNU licences.
+_FREEDOM = "intended to guarantee your freedom to share and change free software--to make sure the software is free for all its users"
+_COPYLEFT = "copyleft license for software and other kinds of works"
 # Licences that are given by their wording, often without a name.
 WORDINGS: dict[str, str] = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
@@ -65,11 +74,21 @@ WORDINGS: dict[str, str] = {
     "BSD-2-Clause": _BSD + _AS_IS,
     "BSD-3-Clause": _BSD + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
                            "derived from this software without specific prior written permission. " + _AS_IS,
+    "BSL-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+               "documentation covered by this license",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+            "redistribute it freely, subject to the following restrictions",
+    "Unlicense": "unencumbered software released into the public domain",
+    "GPL-2.0": _FREEDOM, "LGPL-2.1": f"{_FREEDOM}. This license, the Lesser General Public License, applies to some specially designated software packages",
+    "GPL-3.0": _COPYLEFT, "AGPL-3.0": f"{_COPYLEFT}, specifically designed to ensure cooperation with the community in the case of network server software",
 }
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)([.\-_].*)?$"
 # Every statement has one of these.
-HINT = r"(?i)licen[sc]e|gpl|mpl|apache|bsd|under (the )?(terms of the )?mit\b|cc[ -]by|creative\s+commons|permission\s+(is|to)|redistribution\s+and"
-SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*)")
+HINT = (r"(?i)licen[sc]e|gpl|mpl|epl|apache|bsd|bsl|boost|under (the )?(terms of the )?mit\b|cc[ -]by|cc0|creative\s+commons|permission\s+(is|to)"
+        r"|redistribution\s+and|unencumbered|freedom\s+to\s+share")
+# An identifier, or several joined by AND and OR, in brackets or not.
+SPDX = regex.compile(r"SPDX-License-Identifier:[ \t]*(?P<all>(?P<one>[\w.+-]+(?:[ \t]+WITH[ \t]+[\w.+-]+)?|\([ \t]*(?&all)[ \t]*\))"
+                     r"(?:[ \t]+(?:AND|OR)[ \t]+(?&one))*)")
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 # Terms, besides version numbers, that a statement and a text must have alike.
 TELLING = frozenset("under subject lesser library affero nc sa nd noncommercial sharealike noderivatives noderivs simplified revised modified new".split())
@@ -93,21 +112,74 @@ class Statement(NamedTuple):
     anchor: int
     whole_lines: bool = False
     telling: list[str] | None = None
+    # Counts only close behind another statement: "and the MIT license".
+    added: bool = False
 
 
+class Found(NamedTuple):
+    """A statement at the words from ``start`` to ``stop`` of a text."""
+
+    start: int
+    stop: int
+    cosine: float
+    statement: Statement
+
+
+# Words between two statements of one sentence, at most, and those that leave a choice between them.
+REACH = 16
+CHOICE = frozenset("dual dually either or choice option".split())
+
 def _statements() -> list[Statement]:
     found = [Statement(name, _words(text), 0) for name, text in WORDINGS.items()]
     for name, calls in NAMES.items():
         for call in calls:
-            for lead in ("", "The ", "License: ", "under ", "under the ", "under the terms of the ", "subject to the terms of the "):
-                words = _words(lead + call)
-                found.append(Statement(name, words, len(_words(lead)), not lead.startswith(("under", "subject")), _telling(words)))
+            for lead in ("", "The ", "License: ", "under ", "under the ", "under the terms of the ", "subject to the terms of the ",
+                         "and ", "and the ", "or ", "or the "):
+                words, added = _words(lead + call), lead.startswith(("and", "or"))
+                whole_lines = not added and not lead.startswith(("under", "subject"))
+                found.append(Statement(name, words, len(_words(lead)), whole_lines, _telling(words), added))
     found += [Statement(name, _words(text), 0, True, _telling(_words(text))) for name, text in TITLES.items()]
     # A bare word is no title.
     return [s for s in found if len(s.words) > 1]
 
 
 STATEMENTS = _statements()
+TITLE_WORDS = [_words(text) for text in TITLES.values()]
+
+
+def _stated(text: str) -> str | None:
+    """What a text's SPDX lines say, without "only" and "or later". Several lines all apply."""
+    found = dict.fromkeys(re.sub(r"-only\b|-or-later\b|\+", "", match["all"]) for match in SPDX.finditer(text))
+    if len(found) < 2:
+        return next((name[1:-1].strip() if name[0] == "(" and name.find(")") == len(name) - 1 else name for name in found), None)
+    return " AND ".join(f"({name})" if " OR " in name and name[0] != "(" else name for name in found)
+
+
+def _apart(found: list[Found]) -> list[Found]:
+    """The statements that count: the most similar of those that overlap, then the first, then the longest.
+
+    Behind the title of a licence, names of others belong to its text.
+    """
+    kept: list[Found] = []
+    titled = False
+    for one in sorted(found, key=lambda one: (one.start, -one.stop)):
+        titled = titled or one.statement.words in TITLE_WORDS and one.cosine > 0.99
+        if kept and one.start < kept[-1].stop:
+            if one.cosine > kept[-1].cosine and not one.statement.added:
+                kept[-1] = one
+        elif one.statement.added and not (kept and one.start - kept[-1].stop <= REACH):
+            continue
+        elif not (titled and kept and one.statement.telling is not None and one.statement.words not in TITLE_WORDS):
+            kept.append(one)
+    return kept
+
+
+def _joined(found: list[Found], words: list[str]) -> str:
+    """All licences found, in order: with OR where the sentence leaves a choice, else with AND."""
+    names = list(dict.fromkeys(one.statement.license for one in found))
+    gaps = [(max(a.start - 4, 0), b.start + 1, b.start - a.stop) for a, b in zip(found, found[1:]) if a.statement.license != b.statement.license]
+    choice = all(gap <= REACH and CHOICE & set(words[start:stop]) for start, stop, gap in gaps)
+    return (" OR " if choice else " AND ").join(names)
 
 
 def term_weights(files: DataFrame) -> dict[str, float]:
@@ -140,11 +212,10 @@ def term_weights(files: DataFrame) -> dict[str, float]:
 
 
 def own_license(files: DataFrame, min_cosine: float = 0.7) -> DataFrame:
-    """``files`` with ``license`` and ``similarity``: the statement most like a stretch of the text.
+    """``files`` with ``license``, all that the text states as one SPDX expression, and ``similarity``, that of the least similar statement.
 
-    NULL below ``min_cosine``, for NULL or empty texts, and for licences named without their version. An SPDX line
-    counts as it stands, but for "only" and "or later". Of equally similar statements the first in the
-    text counts, then the longest. Columns of the two names are replaced.
+    NULL below ``min_cosine``, for NULL or empty texts, and for licences named without their version. SPDX lines
+    count as they stand, but for "only" and "or later". Columns of the two names are replaced.
     """
     weights = term_weights(files)
     unseen = weights[""]
@@ -159,13 +230,13 @@ def own_license(files: DataFrame, min_cosine: float = 0.7) -> DataFrame:
     anchored = {word: dict(shapes) for word, shapes in anchored.items()}
 
     def best(text: str) -> tuple[float | None, str | None]:
-        if stated := SPDX.search(text):
-            return 1.0, re.sub(r"-only\b|-or-later\b|\+", "", stated[1])
+        if stated := _stated(text):
+            return 1.0, stated
         words, edges = [], {0}
         for line in text.split("\n"):
             words += _words(line)
             edges.add(len(words))
-        top = (min_cosine - 1e-9, 0, 0, None)
+        found = []
         for at, word in enumerate(words):
             for (anchor, size), statements in anchored.get(word, {}).items():
                 start, stop = at - anchor, at - anchor + size
@@ -175,13 +246,15 @@ def own_license(files: DataFrame, min_cosine: float = 0.7) -> DataFrame:
                 telling, lines = _telling(part), start in edges and stop in edges
                 terms = None
                 for s, other, norm in statements:
-                    if s.whole_lines and not lines or s.telling is not None and s.telling != telling:
+                    if s.whole_lines and not lines or s.telling is not None and s.telling != telling or s.added and part[0] != s.words[0]:
                         continue
                     if terms is None:
                         terms, length = vector(part)
                     cosine = round(sum(w * terms.get(term, 0) for term, w in other.items()) / (norm * length), 9)
-                    top = max(top, (cosine, -start, size, s.license), key=lambda found: found[:3])
-        return (top[0], top[3]) if top[3] else (None, None)
+                    if cosine >= min_cosine:
+                        found.append(Found(start, stop, cosine, s))
+        found = _apart(found)
+        return (min(one.cosine for one in found), _joined(found, words)) if found else (None, None)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -140,6 +140,32 @@ def test_license_scan_inherits_from_the_nearest_folder(spark):
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_several_licenses(spark):
+    freedom = ("When we speak of free software, we are referring to freedom, not price. The GNU General Public License is a free, copyleft license for\n"
+               "software and other kinds of works.\n\nThe licenses for most software are designed to take away your freedom.")
+    stated = {
+        "SPDX-License-Identifier: MIT AND (Apache-2.0 OR BSD-3-Clause)": "MIT AND (Apache-2.0 OR BSD-3-Clause)",
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT) */": "GPL-2.0 WITH Linux-syscall-note OR MIT",
+        "# SPDX-License-Identifier: (MIT OR ISC) AND (Zlib OR 0BSD)": "(MIT OR ISC) AND (Zlib OR 0BSD)",
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: ISC OR Zlib\nSPDX-License-Identifier: MIT": "MIT AND (ISC OR Zlib)",
+        "SPDX-License-Identifier: (MIT": None,
+        "This tool is dual-licensed under the GPL v2 and the MIT license.": "GPL-2.0 OR MIT",
+        "Licensed under the Apache License, Version 2.0 <LICENSE-APACHE or\nhttp://www.apache.org/licenses/LICENSE-2.0> or the MIT license": "Apache-2.0 OR MIT",
+        "The code is licensed under the MIT License. The texts are licensed under CC BY 4.0.": "MIT AND CC-BY-4.0",
+        license_scan.WORDINGS["MIT"] + " and so on.\n\nPart two\n" + license_scan.WORDINGS["BSD-3-Clause"]: "MIT AND BSD-3-Clause",
+        "They spoke of a car and the MIT license.": None,
+        "Released under CC0 1.0.": "CC0-1.0", "CC0 1.0 Universal": "CC0-1.0", "Boost Software License - Version 1.0 - August 17th, 2003": "BSL-1.0",
+        "Distributed under the Boost Software License, Version 1.0. (See the file": "BSL-1.0", license_scan.WORDINGS["BSL-1.0"]: "BSL-1.0",
+        "available under the terms of the Eclipse Public License v. 2.0 which": "EPL-2.0", "under EPL 1.0": "EPL-1.0",
+        "under the zlib license": "Zlib", license_scan.WORDINGS["Zlib"]: "Zlib", "Released under the Unlicense.": "Unlicense",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", freedom: "GPL-3.0",
+        license_scan.WORDINGS["AGPL-3.0"]: "AGPL-3.0", license_scan.WORDINGS["LGPL-2.1"]: "LGPL-2.1", license_scan.WORDINGS["GPL-2.0"]: "GPL-2.0",
+        license_scan.TITLES["GPL-3.0"] + "\n" + freedom + "\nlinked with a work under version 3 of the GNU Affero General Public License": "GPL-3.0",
+    }
+    files = spark.createDataFrame(list(enumerate(stated)), "doc_id long, text string")
+    assert {r.text: r.license for r in license_scan.own_license(files).collect()} == stated
+
+
 def test_license_versions_and_variants(spark):
     bsd = license_scan.WORDINGS["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd nor")
     stated = {
