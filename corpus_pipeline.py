@@ -19,6 +19,8 @@ from searchlens.session import run_dir
 # Of the share of documents labelled other than good, the part that the quality stage keeps as well. Short texts have weights
 # near 0, where good and other documents meet: without it a quarter or more of the good ones under 20 words go.
 SPARED = 0.2
+# The least score of a text in a learned language. One word scores 0.2 or more; other scripts and random letters stay below 0.15.
+MIN_SCORE = 0.15
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,9 +32,9 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def select_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents for which a language is found: all but those without letters, whatever the score."""
+    """Keep the documents in a learned language: texts without letters, in other scripts or of random letters go."""
     model = train(docs.filter(~is_held_out(F.col("doc_id"))))
-    return identify_language(docs, model).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return identify_language(docs, model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -35,6 +35,17 @@ def test_short_good_documents_stay(spark):
     assert kept.count() < 0.9 * docs.count()
 
 
+def test_language_stage_keeps_learned_languages(spark):
+    folder = data_dir("sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    letters = " ".join("".join("bcdfghjklmnpqrstvwxyz"[(i * i * 7 + j * (i + 3)) % 21] for j in range(2 + i % 7)) for i in range(80))
+    foreign = ["人人生而自由在尊严和权利上一律平等他们赋有理性和良心", "มนุษย์ทั้งหลายเกิดมามีอิสระและเสมอภาคกันในเกียรติศักดิ์และสิทธิ", letters, "12 34", None]
+    odd = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(foreign)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.select_language(spark, docs.union(odd), folder)
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    assert kept.filter("doc_id < 0").count() == 0 and kept.count() == lettered.count() > 9000
+
+
 def test_all_stages_in_turn(spark):
     """Whatever a stage drops is gone for the next ones, and what comes out is encoded whole."""
     folder = data_dir("sf0.001")
