@@ -1,12 +1,10 @@
 """Landing de-duplication and ranking within groups.
 
 `current_landings` keeps, for every landing file, only the rows of its latest
-landing, each distinct row once.  It is written as an aggregate plus a semi
-join rather than a window over the file name, so that every step is skew-proof:
-the per-file maximum is combined map-side, the semi join is broadcast when AQE
-measures the per-file table as small (and split by AQE's skew handling when it
-is not), and identical copies collapse in the map-side half of the distinct
-before they are shuffled.
+landing, each distinct row once.  Rows are shuffled once, by landing, into as
+many parts as their number asks for, so that a task holds about the same number
+of rows however large the table is.  The latest landings are looked up in a hash
+table, and identical copies collapse as they are read; neither needs a sort.
 
 `rank_within` numbers rows inside groups with ``row_number``; a filter
 ``rank <= k`` right above it is planned by Catalyst as a ``WindowGroupLimit``
@@ -15,21 +13,29 @@ on both sides of the shuffle, so top-k lists never shuffle whole groups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Landed rows that one task compares; they take some 200 bytes each, twice.
+ROWS_PER_TASK = 500_000
+
 
 def current_landings(df: DataFrame, file_col: str = "source_file",
                      time_col: str = "loaded_at") -> DataFrame:
     """Rows of each file's latest landing; identical rows once.
 
     Older landings of a refetched file leave no rows; a file landed twice with
-    identical rows counts once.  Column order is kept.
+    identical rows counts once.  Column order is kept.  The rows are counted at once.
     """
-    latest = df.groupBy(file_col).agg(F.max(time_col).alias(time_col))
-    current = df.join(latest, [file_col, time_col], "left_semi").dropDuplicates()
+    latest = df.groupBy(file_col).agg(F.max(time_col).alias(time_col)).hint("shuffle_hash")
+    tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    # Fewer rows are dealt out evenly to all cores anyway.
+    landings = df.repartition(tasks, file_col, time_col) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
+    # A file has one latest landing, so no row is joined twice. A semi join would be moved below the shuffle and need one more.
+    current = landings.join(latest, [file_col, time_col]).dropDuplicates()
     return current.select(*df.columns)
 
 

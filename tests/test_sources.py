@@ -110,3 +110,15 @@ def test_landing_file_name_and_time_fill_missing_columns(spark, sf_dir, tmp_path
     expected = rows.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
     want = rows.join(expected, ["source_file", "loaded_at"]).select(*keys, ms.alias("t"))
     assert_same(rows_of(got.select(*keys, ms.alias("t"))), rows_of(want.distinct()), "from file")
+
+
+def test_current_landings_take_more_tasks_for_more_rows(spark, monkeypatch):
+    from searchlens.operators import ranking
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 20)
+    rows = spark.range(1200).selectExpr("concat('f', id % 300) AS source_file", "id % 4 AS value",
+                                        "timestamp_ntz'2024-01-01' + make_dt_interval(id div 600) AS loaded_at")
+    current = ranking.current_landings(rows.unionByName(rows))
+    sizes = current.groupBy(F.spark_partition_id()).count().collect()
+    # 2,400 rows in; of each file one distinct row of its second landing stays.
+    assert current.count() == 300 and {str(r.loaded_at) for r in current.collect()} == {"2024-01-02 00:00:00"}
+    assert len(sizes) > 60 and max(r["count"] for r in sizes) <= 20
