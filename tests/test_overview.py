@@ -105,3 +105,16 @@ def test_history_grows_by_landings(spark):
     found = [(r.geoCode, r.value, times.index(r.valid_from), r.valid_to and times.index(r.valid_to)) for r in history.read_history(spark, path).collect()]
     assert set(found) == expected and len(found) == len(expected)
     assert runs == [[20240101, 20240102], [20240101], [20240101], []]
+
+
+def test_pairs_of_terms_stay_in_their_task(spark):
+    """Made-up topics: whatever the blocks, every pair is counted once and isn't shuffled."""
+    sets = {number: {topic for topic in range(12) if (number * 7 + topic * topic) % 5 < 2} for number in range(30)}
+    rows = [(number, "ABC"[number % 3], len(names), [str(name) for name in names]) for number, names in sets.items()]
+    terms = spark.createDataFrame(rows, "number long, geo string, topics long, names array<string>")
+    expected = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a < b and a % 3 != b % 3 and sets[a] & sets[b]}
+    for blocks in (1, 4):
+        pairs = themes.shared_topics(terms, blocks)
+        assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        found = [(tuple(sorted((r.term, r.other))), r.shared) for r in pairs.collect()]
+        assert dict(found) == expected and len(found) == len(expected)
