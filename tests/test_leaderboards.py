@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchlens.plans import leaderboards, staging
+from searchlens.sources.tables import read_table
 from tests.helpers import assert_same, duck_rows, rows_of
 
 CASES = [
@@ -41,7 +42,6 @@ def test_top_trends_is_ordered(spark, sf_dir):
 
 
 def test_rising_topics_not_empty_after_repair(spark, sf_dir):
-    from searchlens.sources.tables import read_table
     topics = read_table(spark, sf_dir, "related_topics")
     repaired = staging.stage_related_topics(topics)
     unrepaired = staging.stage_related_topics(topics, repair_rising=False)
@@ -50,7 +50,6 @@ def test_rising_topics_not_empty_after_repair(spark, sf_dir):
 
 
 def test_top_k_is_planned_as_group_limit(spark, sf_dir):
-    from searchlens.sources.tables import read_table
     staged = staging.stage_region_interest(read_table(spark, sf_dir, "trend_regions"))
     plan = leaderboards.top_trends(staged)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
@@ -63,3 +62,9 @@ def test_staging_views_answer_sql(spark, sf_dir, duck):
     want = duck.execute(f"SELECT count(*) FROM ({staging.STG_TRENDS_SQL}) WHERE rank <= 20"
                         ).fetchall()[0][0]
     assert got == want
+
+
+def test_each_table_is_ranked_once(spark, sf_dir):
+    landed = [read_table(spark, sf_dir, name) for name in ("trend_regions", "related_queries", "related_topics", "markets")]
+    plan = leaderboards.leaderboards_long(*landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 3
