@@ -73,6 +73,15 @@ def create_file(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file, given by its address, to a new path of the same file system, where it shows up whole."""
+    fs, moved = _fs_and_path(spark, target)
+    jvm = spark.sparkContext._jvm
+    fs.mkdirs(moved.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(source)), moved):
+        raise OSError(f"{source} can't be moved to {target}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
