@@ -9,8 +9,8 @@ among the rows already there and the new ones, so:
 * days the batch does not touch are never rewritten (dynamic partition overwrite);
 * landing the same rows again changes nothing.
 
-The merge result is checkpointed to the shared checkpoint folder before the
-overwrite, which cuts the plan's dependence on the partitions being replaced.
+The merge reads the partitions that it replaces: a dynamic partition overwrite
+puts its files in place only after all of them are written.
 The day list used for partition pruning is the distinct ``date`` values of the
 batch, bounded by the calendar, not by the data volume.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from searchlens.operators.ranking import current_landings
-from searchlens.session import checkpointed
 from searchlens.sources.catalog import add_partitions, offer_folder
 from searchlens.sources.fs import exists, list_subdirs
 
@@ -89,8 +88,7 @@ def land(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
     if not days:
         return []
     stored = read_zone(spark, path, schema, days)
-    # Checkpointed: the write below replaces the partitions this plan reads.
-    _write(checkpointed(current_landings(stored.unionByName(batch))), path, metrics)
+    _write(current_landings(stored.unionByName(batch)), path, metrics)
     return days
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from searchlens.plans import landing
 from searchlens.schemas import TREND_REGIONS
+from searchlens.session import shared_dir
 from searchlens.sources import raw_zone
+from searchlens.sources.fs import list_names
 from searchlens.sources.tables import read_table
 from tests.helpers import assert_same, duck_rows, rows_of
 
@@ -61,6 +63,18 @@ def test_rerun_rewrites_only_touched_days(spark, sf_dir, tmp_path):
     assert rows_of(raw_zone.read_zone(spark, path, TREND_REGIONS)) == before
 
 
+def test_merging_writes_rows_only_to_the_zone(spark, tmp_path):
+    shared_dir(spark)
+    kept = spark.sparkContext.getCheckpointDir()
+    row = spark.createDataFrame([("A", "A", 1, 20240315, "a", "t", "f", dt.datetime(2024, 3, 16))], TREND_REGIONS)
+    newer = row.withColumn("value", F.lit(2).cast("long")).withColumn("loaded_at", F.lit("2024-03-17").cast("timestamp_ntz"))
+    path, before = str(tmp_path / "zone"), list_names(spark, kept)
+    for rows in (row, newer, row):
+        raw_zone.land(spark, rows, path, TREND_REGIONS)
+    assert [r.value for r in raw_zone.read_zone(spark, path, TREND_REGIONS).collect()] == [2]
+    assert list_names(spark, kept) == before
+
+
 def test_quarantine_holds_failures_and_zone_holds_the_rest(spark, sf_dir):
     from searchlens.session import run_dir
     folder = run_dir(spark, "test-validate")
