@@ -5,6 +5,7 @@ landing, each distinct row once.  Rows are shuffled once, by landing, into as
 many parts as their number asks for, so that a task holds about the same number
 of rows however large the table is.  The latest landings are looked up in a hash
 table, and identical copies collapse as they are read; neither needs a sort.
+The shuffles that follow, such as that of a ranking, may have as many parts.
 
 `rank_within` numbers rows inside groups with ``row_number``; a filter
 ``rank <= k`` right above it is planned by Catalyst as a ``WindowGroupLimit``
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlens.session import allow_tasks
+
 # Landed rows that one task compares; they take some 200 bytes each, twice.
 ROWS_PER_TASK = 500_000
 
@@ -32,6 +35,7 @@ def current_landings(df: DataFrame, file_col: str = "source_file",
     """
     latest = df.groupBy(file_col).agg(F.max(time_col).alias(time_col)).hint("shuffle_hash")
     tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    allow_tasks(df.sparkSession, tasks)
     # Fewer rows are dealt out evenly to all cores anyway.
     landings = df.repartition(tasks, file_col, time_col) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
     # A file has one latest landing, so no row is joined twice. A semi join would be moved below the shuffle and need one more.

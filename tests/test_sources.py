@@ -122,3 +122,17 @@ def test_current_landings_take_more_tasks_for_more_rows(spark, monkeypatch):
     # 2,400 rows in; of each file one distinct row of its second landing stays.
     assert current.count() == 300 and {str(r.loaded_at) for r in current.collect()} == {"2024-01-02 00:00:00"}
     assert len(sizes) > 60 and max(r["count"] for r in sizes) <= 20
+
+
+def test_ranking_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    from searchlens.operators import ranking
+    session = spark.newSession()  # Its settings are its own.
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 20)
+    rows = session.range(1200).selectExpr("concat('f', id) AS source_file", "id % 300 AS item", "timestamp_ntz'2024-01-01' AS loaded_at")
+    ranked = ranking.rank_within(ranking.current_landings(rows), ["item"], [F.col("source_file")])
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) < 100  # 300 or more with 4 parts
+    ranking.current_landings(rows.limit(40))
+    assert session.conf.get("spark.sql.shuffle.partitions") == "60"
