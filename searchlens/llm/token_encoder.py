@@ -13,7 +13,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-# A text may be cut before each single space. Not so inside longer runs of white space, or
+# A text may be cut before each single space and around each line break. Not so inside longer runs of white space, or
 # at their end, where the tokenizer looks ahead.
 LONG_SPACE = re.compile(r"[\s\x1c-\x1f\x85᠎​]{2}(?:[\s\x1c-\x1f\x85᠎​]|$)")
 # How the tokenizer cuts text into parts that never merge with each other, and the texts for which this pattern
@@ -54,7 +54,8 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.parts, self.words = _Remembered(self._part), _Remembered(self._word)
+        self.merge = self.tokenizer.model.tokenize
+        self.parts, self.words, self.starts = _Remembered(self._part), _Remembered(self._word), _Remembered(self._start)
         split = json.loads(tokenizer_json)
         self.added = [token["content"] for token in split.get("added_tokens") or ()]
         rule = split.get("pre_tokenizer") or {}
@@ -66,20 +67,32 @@ class TextEncoder:
 
     def _ids(self, letters: str) -> bytes:
         """The ids of one part, in the tokenizer's letters."""
-        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        ids = [token.id for token in self.merge(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
         """The ids of a word behind a space."""
-        if not (word.isascii() and word.isprintable() or CERTAIN.fullmatch(word)):
+        if word.isascii() and word.isalpha():  # One part, as most words are; no need to look for others.
+            return self._ids("Ġ" + word)
+        if not CERTAIN.fullmatch(word):
             return self.whole(" " + word)
-        if word.isalpha():  # One part, as most words are; no need to look for others.
-            return self._ids("Ġ" + word) if word.isascii() else self._part(" " + word)
+        if word.isalpha():
+            return self._part(" " + word)
         if word[:-1].isalpha() and word[-1] in MARKS:
             return self.words[word[:-1]] + self.parts[word[-1]]
         first, *rest = PARTS.findall(" " + word)
         return (self.words[first[1:]] if first[1:].isalpha() else self.parts[first]) + b"".join(map(self.parts.__getitem__, rest))
 
+    def _start(self, word: str) -> bytes:
+        """The ids of a word that begins a line, so that no space is before it."""
+        if not CERTAIN.fullmatch(word):
+            return self.whole(word)
+        return self._part(word) if word.isalpha() else b"".join(map(self.parts.__getitem__, PARTS.findall(word)))
+
+    def _line(self, line: str) -> bytes:
+        first, *rest = line.split(" ")
+        return self.starts[first] + b"".join(map(self.words.__getitem__, rest))
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -87,10 +100,15 @@ class TextEncoder:
         """Little-endian 32-bit ids of a text (none for NULL)."""
         if not text:
             return b""
-        if not self.by_word or LONG_SPACE.search(text) or any(token in text for token in self.added):
+        if not self.by_word or has_long_space(text) or any(token in text for token in self.added):
             return self.whole(text)
-        first, *rest = text.split(" ")
-        return (self.whole(first) if first else b"") + b"".join(map(self.words.__getitem__, rest))
+        return self.parts["\n"].join(map(self._line, text.split("\n")))
+
+
+def has_long_space(text: str) -> bool:
+    """Whether LONG_SPACE is in the text. Most texts have single spaces and line breaks alone, which is quicker to see."""
+    spaced = text.replace("\n", " ")
+    return ("  " in spaced or not spaced.isprintable()) and LONG_SPACE.search(text) is not None
 
 
 @lru_cache(maxsize=2)

@@ -68,6 +68,14 @@ def test_encoder_equals_the_library():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_words_around_line_breaks_are_encoded_once():
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    text = "\n".join(f"{a} {b}" for a in ("one", "two", "three") for b in ("four.", "five", "six"))
+    assert encoder.encode(text) == encoder.whole(text)
+    # Not once for each pair of words that a line break joins.
+    assert set(encoder.words) <= {"four.", "four", "five", "six"} and set(encoder.starts) == {"one", "two", "three"}
+
+
 def test_wavelet_matrix_look_ups():
     ids = np.random.default_rng(3).integers(0, 70_000, 3000)
     ids[::7] = 5
